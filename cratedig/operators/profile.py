@@ -1,0 +1,77 @@
+"""Exact distribution profiles of the audio measures per group.
+
+A profile holds, per group and measure, the mean, a standard deviation
+(population or sample) and the exact quantiles at 0, .25, .5, .75 and 1,
+interpolated linearly at position p(k-1) of the k sorted values. Nulls are
+ignored; a measure without values gives null statistics.
+
+Computed wide (one aggregation pass, all measures at once, partial aggregation
+before the shuffle) and turned long afterwards; the wide form is also the
+layout of the CSV export.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cratedig.schemas import MEASURES, QUANTILE_SUFFIXES, QUANTILES
+
+STAT_SUFFIXES = ("avg", "std") + QUANTILE_SUFFIXES
+LONG_STATS = ("avg", "std", "q0", "q25", "q50", "q75", "q100")
+
+
+def wide_columns(measures: Sequence[str] = MEASURES) -> list[str]:
+    """``<m>_avg, <m>_std, <m>_0, <m>_25, <m>_50, <m>_75, <m>_100`` per measure."""
+    return [f"{m}_{s}" for m in measures for s in STAT_SUFFIXES]
+
+
+def profile_wide(
+    df: DataFrame,
+    key: str,
+    measures: Sequence[str] = MEASURES,
+    sample_std: bool = True,
+    with_count: bool = False,
+) -> DataFrame:
+    """One row per ``key``: optional ``n`` (rows in the group), then the wide statistics."""
+    std = F.stddev_samp if sample_std else F.stddev_pop
+    probs = F.array(*[F.lit(p) for p in QUANTILES])
+    aggs = [F.count(F.lit(1)).alias("n")] if with_count else []
+    for m in measures:
+        v = F.col(m).cast("double")
+        aggs += [F.avg(v).alias(f"{m}_avg"), std(v).alias(f"{m}_std"), F.percentile(v, probs).alias(f"_{m}_q")]
+    grouped = df.groupBy(key).agg(*aggs)
+    out = [key] + (["n"] if with_count else [])
+    for m in measures:
+        out += [f"{m}_avg", f"{m}_std"]
+        out += [F.element_at(f"_{m}_q", i + 1).alias(f"{m}_{s}") for i, s in enumerate(QUANTILE_SUFFIXES)]
+    return grouped.select(*out)
+
+
+def wide_to_long(wide: DataFrame, key: str, measures: Sequence[str] = MEASURES, with_count: bool = False) -> DataFrame:
+    """One row per (key, measure) with ``avg, std, q0 .. q100`` (and ``n`` if present)."""
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(m).alias("measure"),
+                *[F.col(f"{m}_{s}").alias(name) for s, name in zip(STAT_SUFFIXES, LONG_STATS)],
+            )
+            for m in measures
+        ]
+    )
+    lead = [key] + (["n"] if with_count else [])
+    return wide.select(*lead, F.inline(rows)).select(*lead, "measure", *LONG_STATS)
+
+
+def profile(
+    df: DataFrame,
+    key: str,
+    measures: Sequence[str] = MEASURES,
+    sample_std: bool = True,
+    with_count: bool = False,
+) -> DataFrame:
+    """Long profile: ``key, [n,] measure, avg, std, q0, q25, q50, q75, q100``."""
+    wide = profile_wide(df, key, measures, sample_std, with_count)
+    return wide_to_long(wide, key, measures, with_count)
