@@ -132,19 +132,27 @@ def flatten_features(responses: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- follow-up requests
 
-def next_album_pages(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """(artist id, offset + 50) for every landed discography page announcing more."""
+def next_album_pages_all(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """(artist id, offset + 50) per landed discography page announcing more (repeats kept)."""
     pages = successful(responses, "artist_albums").select(
         "request", _body("struct<next:string>")["next"].alias("next")
     )
-    return (
-        pages.where(_has_next(F.col("next")))
-        .select(F.col("request.id").alias("id"), (F.col("request.offset") + page_size).alias("offset"))
-        .distinct()
+    return pages.where(_has_next(F.col("next"))).select(
+        F.col("request.id").alias("id"), (F.col("request.offset") + page_size).alias("offset")
     )
 
 
+def next_album_pages(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Distinct next discography-page requests."""
+    return next_album_pages_all(responses, page_size).distinct()
+
+
 def next_track_pages(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Distinct continuation requests for long track lists."""
+    return next_track_pages_all(responses, page_size).distinct()
+
+
+def next_track_pages_all(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Continuation requests for track lists: from album batches and from track pages."""
     ok = responses.where(F.col("status") == 200)
     embedded = (
@@ -159,54 +167,74 @@ def next_track_pages(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFr
         .where(_has_next(F.col("next")))
         .select(F.col("request.id").alias("id"), (F.col("request.offset") + page_size).alias("offset"))
     )
-    return embedded.unionByName(paged).distinct()
+    return embedded.unionByName(paged)
 
 
 WORK_ITEM = ("kind", "id", "offset", "ids")
+_NO_IDS = F.lit(None).cast("array<string>")
+
 
+def work_item_events(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Per response row, the work items it asks for and the one it answers.
 
-def work_items(responses: DataFrame) -> DataFrame:
-    """The work item ``(kind, id, offset, ids)`` of each response row, with its status."""
-    return responses.select(
+    Rows ``(kind, id, offset, ids, wanted, answered)``: a failed attempt wants its
+    own item again; a successful page announcing more wants the next page; a
+    successful row answers its own item. Narrow, so it runs on a stream too.
+    """
+    ok = F.col("status") == 200
+    own = responses.select(
         "kind",
         F.col("request.id").alias("id"),
         F.col("request.offset").alias("offset"),
         F.col("request.ids").alias("ids"),
-        "status",
+        (~ok).alias("wanted"),
+        ok.alias("answered"),
+    )
+    albums = next_album_pages_all(responses, page_size).select(
+        F.lit("artist_albums").alias("kind"), "id", "offset", _NO_IDS.alias("ids"),
+        F.lit(True).alias("wanted"), F.lit(False).alias("answered"),
     )
+    tracks = next_track_pages_all(responses, page_size).select(
+        F.lit("album_tracks").alias("kind"), "id", "offset", _NO_IDS.alias("ids"),
+        F.lit(True).alias("wanted"), F.lit(False).alias("answered"),
+    )
+    return own.unionByName(albums).unionByName(tracks)
 
 
-def _same_item(left: DataFrame, right: DataFrame) -> Column:
-    cond = None
-    for c in WORK_ITEM:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
+def pending_from_events(events: DataFrame) -> DataFrame:
+    """Items some row wants and no successful row answers; grouping matches nulls to nulls."""
+    state = events.groupBy(*WORK_ITEM).agg(
+        F.max(F.col("wanted").cast("int")).alias("wanted"), F.max(F.col("answered").cast("int")).alias("answered")
+    )
+    return state.where((F.col("wanted") == 1) & (F.col("answered") == 0)).select(*WORK_ITEM)
 
 
 def pending_requests(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Work items still to fetch: failed attempts and announced pages never answered.
 
-    Items compare null-safely on all four fields (``ids`` as an ordered list);
-    an item is pending unless some status-200 row carries the same item.
+    Items compare on all four fields (``ids`` as an ordered list), nulls matching
+    nulls; one aggregation keyed by the item decides, so a hot item is combined
+    map-side before the shuffle.
     """
-    items = work_items(responses)
-    failed = items.where(F.col("status") != 200).select(*WORK_ITEM)
-    typed_null = F.lit(None).cast("array<string>")
-    albums = next_album_pages(responses, page_size).select(
-        F.lit("artist_albums").alias("kind"), "id", "offset", typed_null.alias("ids")
-    )
-    tracks = next_track_pages(responses, page_size).select(
-        F.lit("album_tracks").alias("kind"), "id", "offset", typed_null.alias("ids")
+    return pending_from_events(work_item_events(responses, page_size))
+
+
+def walk_events(responses: DataFrame) -> DataFrame:
+    """``(id, met, visited)`` per related-artist response: the requested id is visited,
+    every id in the body is met."""
+    ok = successful(responses, "related_artists")
+    visited = ok.select(F.col("request.id").alias("id"), F.lit(0).alias("met"), F.lit(1).alias("visited"))
+    met = ok.select(
+        F.explode(_ids(_body(RELATED_BODY)["artists"])).alias("id"), F.lit(1).alias("met"), F.lit(0).alias("visited")
     )
-    candidates = failed.unionByName(albums).unionByName(tracks).distinct()
-    answered = items.where(F.col("status") == 200).select(*WORK_ITEM).distinct()
-    return candidates.join(answered, _same_item(candidates, answered), "left_anti")
+    return visited.unionByName(met).where(F.col("id").isNotNull())
+
+
+def frontier_from_events(events: DataFrame) -> DataFrame:
+    state = events.groupBy("id").agg(F.max("met").alias("met"), F.max("visited").alias("visited"))
+    return state.where((F.col("met") == 1) & (F.col("visited") == 0)).select("id")
 
 
 def unseen_related(responses: DataFrame) -> DataFrame:
     """Related ids met in successful related-artist responses that were never requested."""
-    ok = successful(responses, "related_artists")
-    visited = ok.select(F.col("request.id").alias("id")).where(F.col("id").isNotNull())
-    met = ok.select(F.explode(_ids(_body(RELATED_BODY)["artists"])).alias("id")).where(F.col("id").isNotNull())
-    return met.join(visited, "id", "left_anti").distinct()
+    return frontier_from_events(walk_events(responses))

@@ -23,6 +23,11 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
+def table_glob(root: str, table: str) -> str:
+    """The table as a one-name glob, which a file stream accepts for a file or a folder."""
+    return f"{root.rstrip('/')}/{{{table}.parquet}}"
+
+
 def read_landing(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Scan one text landing table (Parquet) under ``root`` with its declared schema."""
     return spark.read.schema(landing_ddl(table)).parquet(table_path(root, table))
