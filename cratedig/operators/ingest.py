@@ -171,7 +171,6 @@ def next_track_pages_all(responses: DataFrame, page_size: int = PAGE_SIZE) -> Da
 
 
 WORK_ITEM = ("kind", "id", "offset", "ids")
-_NO_IDS = F.lit(None).cast("array<string>")
 
 
 def work_item_events(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -191,11 +190,11 @@ def work_item_events(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFr
         ok.alias("answered"),
     )
     albums = next_album_pages_all(responses, page_size).select(
-        F.lit("artist_albums").alias("kind"), "id", "offset", _NO_IDS.alias("ids"),
+        F.lit("artist_albums").alias("kind"), "id", "offset", F.lit(None).cast("array<string>").alias("ids"),
         F.lit(True).alias("wanted"), F.lit(False).alias("answered"),
     )
     tracks = next_track_pages_all(responses, page_size).select(
-        F.lit("album_tracks").alias("kind"), "id", "offset", _NO_IDS.alias("ids"),
+        F.lit("album_tracks").alias("kind"), "id", "offset", F.lit(None).cast("array<string>").alias("ids"),
         F.lit(True).alias("wanted"), F.lit(False).alias("answered"),
     )
     return own.unionByName(albums).unionByName(tracks)
