@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from cratedig.functions.dates import release_date
 from cratedig.functions.ids import genre_id, uuid_from_id
-from cratedig.operators.dedupe import dedupe_first
+from cratedig.operators.dedupe import VALID, dedupe_first
+from cratedig.operators.ranked import profile_from_counts, regroup_counts, value_counts
 from cratedig.schemas import ALBUM_COLUMNS, ARTIST_COLUMNS, FEATURE_COLUMNS, MEASURES, SONG_COLUMNS
 
 MIN_FOLLOWERS = 1000
@@ -20,25 +21,34 @@ MIN_FOLLOWERS = 1000
 
 # ---------------------------------------------------------------- cleaning
 
+def _first_rows(rows: DataFrame, columns) -> DataFrame:
+    """First row per id among the rows that typed.
+
+    ``rows`` are typed landing rows: either loaded ones, or all data rows with the
+    loader's ``_ok`` flag (then rows that do not type never win).
+    """
+    flag = [VALID] if VALID in rows.columns else []
+    return dedupe_first(rows.select("seq", *columns, *flag), ["id"], valid=flag[0] if flag else None)
+
+
 def filter_artists(artists: DataFrame, minimum: int = MIN_FOLLOWERS) -> DataFrame:
     """First landed row per id, then keep followers >= ``minimum`` (null fails)."""
-    first = dedupe_first(artists.select("seq", *ARTIST_COLUMNS), ["id"])
-    return first.where(F.col("followers") >= minimum)
+    return _first_rows(artists, ARTIST_COLUMNS).where(F.col("followers") >= minimum)
 
 
 def dedupe_albums(albums: DataFrame) -> DataFrame:
     """First landed row per album id, all columns unchanged."""
-    return dedupe_first(albums.select("seq", *ALBUM_COLUMNS), ["id"])
+    return _first_rows(albums, ALBUM_COLUMNS)
 
 
 def filter_songs(songs: DataFrame) -> DataFrame:
     """First landed row per song id, all columns unchanged."""
-    return dedupe_first(songs.select("seq", *SONG_COLUMNS), ["id"])
+    return _first_rows(songs, SONG_COLUMNS)
 
 
 def first_features(features: DataFrame) -> DataFrame:
     """First landed feature row per song id."""
-    return dedupe_first(features.select("seq", "id", *FEATURE_COLUMNS), ["id"])
+    return _first_rows(features, ("id",) + FEATURE_COLUMNS)
 
 
 def merge_songs(songs_first: DataFrame, features_first: DataFrame) -> DataFrame:
@@ -160,3 +170,29 @@ def song_genres(merged: DataFrame, kept: DataFrame) -> DataFrame:
     )
     named = kept.select(uuid_from_id("id").alias("artist"), F.explode("genres").alias("genre"))
     return credits.join(named, "artist", "inner").select("song", "genre").distinct()
+
+
+# ---------------------------------------------------------------- profiles
+
+def album_profile(merged: DataFrame, measures=MEASURES) -> DataFrame:
+    """Per album UUID and measure: mean, population deviation and quantiles."""
+    songs = songs_table(merged).where(F.col("album").isNotNull())
+    return profile_from_counts(value_counts(songs, "album", measures), "album", sample_std=False)
+
+
+def artist_profile(merged: DataFrame, kept: DataFrame, measures=MEASURES) -> DataFrame:
+    """Per kept artist UUID (column ``id``) and measure over its credits; sample deviation."""
+    credits = song_credits(merged, kept, measures).withColumnRenamed("artist", "id")
+    return profile_from_counts(value_counts(credits, "id", measures), "id")
+
+
+def genre_profile(merged: DataFrame, kept: DataFrame, measures=MEASURES) -> DataFrame:
+    """Per genre id and measure over (credit, genre) pairs; ``n`` counts the pairs.
+
+    Value counts are taken per artist first and only then
+    spread over the artist's genres, so the bridge join sees one row per
+    (artist, measure, value) instead of one per credit.
+    """
+    per_artist = value_counts(song_credits(merged, kept, measures), "artist", measures)
+    counts = regroup_counts(per_artist, "artist", artists_genres(kept), "genre")
+    return profile_from_counts(counts, "genre", count_col="n")

@@ -15,15 +15,35 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
-def dedupe_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column] = ("seq",)) -> DataFrame:
+VALID = "_ok"  # row flag set by the landing loaders: false for rows that do not type
+
+
+def dedupe_first(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column] = ("seq",), valid: str | None = None
+) -> DataFrame:
     """Keep the first whole row per key, "first" meaning smallest ``order_by``.
 
     ``row_number() = 1`` over a window is planned as a top-1 group limit that runs
     on each map partition before the shuffle as well as after it, so a key that
     lands many times costs no more than one row per partition in the exchange.
+
+    With ``valid``, only rows whose flag is true compete: they sort ahead of the
+    others, and a key whose winner is invalid has no valid row at all. Folding
+    the flag into the window, instead of filtering first, keeps the typing work
+    after the scan's exchange, where it runs on all cores.
     """
-    w = Window.partitionBy(*keys).orderBy(*_cols(order_by))
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    order = _cols(order_by)
+    if valid:
+        order = [F.col(valid).desc()] + order
+    w = Window.partitionBy(*keys).orderBy(*order)
+    first = df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    if valid:
+        first = first.where(F.col(valid)).drop(valid)
+    return first
+
+
+def _valid_of(df: DataFrame) -> str | None:
+    return VALID if VALID in df.columns else None
 
 
 def market_count(markets: Column | str = "markets") -> Column:

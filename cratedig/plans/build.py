@@ -16,13 +16,8 @@ from pyspark.sql import functions as F
 
 from cratedig.operators import catalog as ops
 from cratedig.operators.dedupe import best_edition, dedupe_first
-from cratedig.operators.profile import profile_wide, wide_to_long
-from cratedig.plans.catalog import (
-    load_album_rows,
-    load_artist_rows,
-    load_feature_rows,
-    load_song_rows,
-)
+from cratedig.operators.ranked import long_to_wide
+from cratedig.plans.catalog import load_feature_rows, load_song_rows, typed_rows
 from cratedig.schemas import FEATURE_COLUMNS, SONG_COLUMNS
 from cratedig.session import scratch_path
 from cratedig.sources.files import export_csv, write_table
@@ -43,11 +38,13 @@ NORMALISED = (
 
 def _stage_parents(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
     """Filtered artists, filtered albums and merged songs, written once and read back."""
-    kept = write_table(ops.filter_artists(load_artist_rows(spark, root)), f"{out}/stage/filtered_artists")
-    albums = write_table(best_edition(ops.dedupe_albums(load_album_rows(spark, root))), f"{out}/stage/filtered_albums")
-    songs = ops.filter_songs(load_song_rows(spark, root))
+    kept = write_table(ops.filter_artists(typed_rows(spark, root, "artist_rows")), f"{out}/stage/filtered_artists")
+    albums = write_table(
+        best_edition(ops.dedupe_albums(typed_rows(spark, root, "album_rows"))), f"{out}/stage/filtered_albums"
+    )
+    songs = ops.filter_songs(typed_rows(spark, root, "song_rows"))
     merged = write_table(
-        ops.merge_songs(songs, ops.first_features(load_feature_rows(spark, root))), f"{out}/stage/merged_songs"
+        ops.merge_songs(songs, ops.first_features(typed_rows(spark, root, "feature_rows"))), f"{out}/stage/merged_songs"
     )
     return {
         "kept": spark.read.parquet(kept),
@@ -92,26 +89,23 @@ def prepare_sql_tables(spark: SparkSession, root: str, out: str | None = None) -
 def catalog_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Landing tables to the eight catalogue tables, three profiles and the song-genre export.
 
-    The profiles read the written ``songs``, ``artists``, ``artists_songs`` and
-    ``artists_genres`` tables, so the chain restarts from files, not from the
-    landing rows. Profiles are written wide as header CSV (the export layout)
-    and long as Parquet.
+    The profiles read the staged parent tables, so the chain restarts from files,
+    not from the landing rows. Profiles are written long as Parquet and wide as
+    header CSV (the export layout, one row per group).
     """
     out = out or scratch_path(spark, "catalog")
     parents = _stage_parents(spark, root, out)
     written = _write_normalised(parents, out)
     merged, kept = parents["merged"], parents["kept"]
-    credits = ops.song_credits(merged, kept)
-    wides = {
-        "album_profile": (profile_wide(ops.songs_table(merged).where(F.col("album").isNotNull()), "album", sample_std=False), "album", False),
-        "artist_profile": (profile_wide(credits.withColumnRenamed("artist", "id"), "id"), "id", False),
-        "genre_profile": (profile_wide(ops.genre_credits(credits, kept), "genre", with_count=True), "genre", True),
+    profiles = {
+        "album_profile": (ops.album_profile(merged), "album", None),
+        "artist_profile": (ops.artist_profile(merged, kept), "id", None),
+        "genre_profile": (ops.genre_profile(merged, kept), "genre", "n"),
     }
-    for name, (wide, key, with_count) in wides.items():
-        path = write_table(wide, f"{out}/profiles/{name}_wide")
-        wide_back = spark.read.parquet(path)
-        export_csv(wide_back, f"{out}/exports/{name}")
-        written[name] = write_table(wide_to_long(wide_back, key, with_count=with_count), f"{out}/profiles/{name}")
+    for name, (long, key, count_col) in profiles.items():
+        written[name] = write_table(long, f"{out}/profiles/{name}")
+        wide = long_to_wide(spark.read.parquet(written[name]), key, count_col=count_col)
+        export_csv(wide, f"{out}/exports/{name}")
     labels = write_table(ops.song_genres(merged, kept), f"{out}/profiles/song_genres")
     export_csv(spark.read.parquet(labels), f"{out}/exports/song_genres")
     written["song_genres"] = labels

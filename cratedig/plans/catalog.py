@@ -16,8 +16,7 @@ from cratedig.functions.ids import uuid_from_id
 from cratedig.operators import catalog as ops
 from cratedig.operators.dedupe import best_edition
 from cratedig.operators.index import batches_from_end, with_row_index
-from cratedig.operators.profile import profile, profile_wide
-from cratedig.sources.landing import load_rows, read_landing, reject_rows
+from cratedig.sources.landing import load_rows, read_landing, reject_rows, typed_landing
 
 ALBUM_BATCH_SIZE = 20
 ALBUM_BATCH_LIMIT = 13050
@@ -53,26 +52,31 @@ def raw_rejects(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def typed_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """All data rows of a landing table, typed, with the ``_ok`` flag (for the dedupe jobs)."""
+    return typed_landing(read_landing(spark, root, table), table)
+
+
 # ---------------------------------------------------------------- cleaning
 
 def filter_artists(spark: SparkSession, root: str) -> DataFrame:
     """First landed row per artist id, kept when it has at least 1,000 followers."""
-    return ops.filter_artists(load_artist_rows(spark, root))
+    return ops.filter_artists(typed_rows(spark, root, "artist_rows"))
 
 
 def dedupe_albums(spark: SparkSession, root: str) -> DataFrame:
     """First landed row per album id."""
-    return ops.dedupe_albums(load_album_rows(spark, root))
+    return ops.dedupe_albums(typed_rows(spark, root, "album_rows"))
 
 
 def filter_albums(spark: SparkSession, root: str) -> DataFrame:
     """Best edition per title group, ranked by market count."""
-    return best_edition(ops.dedupe_albums(load_album_rows(spark, root)))
+    return best_edition(ops.dedupe_albums(typed_rows(spark, root, "album_rows")))
 
 
 def filter_songs(spark: SparkSession, root: str) -> DataFrame:
     """First landed row per song id."""
-    return ops.filter_songs(load_song_rows(spark, root))
+    return ops.filter_songs(typed_rows(spark, root, "song_rows"))
 
 
 def album_songs(spark: SparkSession, root: str) -> DataFrame:
@@ -82,7 +86,7 @@ def album_songs(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_songs(spark: SparkSession, root: str) -> DataFrame:
     """First song rows joined with first feature rows on the song id."""
-    features = ops.first_features(load_feature_rows(spark, root))
+    features = ops.first_features(typed_rows(spark, root, "feature_rows"))
     return ops.merge_songs(filter_songs(spark, root), features)
 
 
@@ -122,42 +126,19 @@ def genres_table(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- profiles and labels
 
-def album_profile_wide(spark: SparkSession, root: str) -> DataFrame:
-    songs = ops.songs_table(merge_songs(spark, root)).where(F.col("album").isNotNull())
-    return profile_wide(songs, "album", sample_std=False)
-
-
 def album_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per album UUID and measure: mean, population deviation, five quantiles."""
-    songs = ops.songs_table(merge_songs(spark, root)).where(F.col("album").isNotNull())
-    return profile(songs, "album", sample_std=False)
-
-
-def _credits(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    kept = filter_artists(spark, root)
-    return ops.song_credits(merge_songs(spark, root), kept), kept
-
-
-def artist_profile_wide(spark: SparkSession, root: str) -> DataFrame:
-    credits, _ = _credits(spark, root)
-    return profile_wide(credits.withColumnRenamed("artist", "id"), "id")
+    return ops.album_profile(merge_songs(spark, root))
 
 
 def artist_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per kept artist UUID and measure over its credited songs; sample deviation."""
-    credits, _ = _credits(spark, root)
-    return profile(credits.withColumnRenamed("artist", "id"), "id")
-
-
-def genre_profile_wide(spark: SparkSession, root: str) -> DataFrame:
-    credits, kept = _credits(spark, root)
-    return profile_wide(ops.genre_credits(credits, kept), "genre", with_count=True)
+    return ops.artist_profile(merge_songs(spark, root), filter_artists(spark, root))
 
 
 def genre_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per genre id and measure over (credit, genre) pairs; ``n`` counts the pairs."""
-    credits, kept = _credits(spark, root)
-    return profile(ops.genre_credits(credits, kept), "genre", with_count=True)
+    return ops.genre_profile(merge_songs(spark, root), filter_artists(spark, root))
 
 
 def song_genres(spark: SparkSession, root: str) -> DataFrame:
