@@ -150,19 +150,17 @@ def song_genres(spark: SparkSession, root: str) -> DataFrame:
 
 def uuid_collisions(spark: SparkSession, root: str) -> DataFrame:
     """UUIDs shared by two or more distinct source ids, with the ids in code-point order."""
-    artists = load_artist_rows(spark, root)
-    albums = load_album_rows(spark, root)
-    songs = load_song_rows(spark, root)
-    features = load_feature_rows(spark, root)
+    empty = F.array().cast("array<string>")
+
+    def ids_of(df: DataFrame, singles: list[str], lists: list[str]) -> DataFrame:
+        parts = [F.array(*[F.col(c) for c in singles])] + [F.coalesce(F.col(c), empty) for c in lists]
+        return df.select(F.explode(F.concat(*parts)).alias("id"))
+
     ids = [
-        artists.select("id"),
-        artists.select(F.explode("related_artists").alias("id")),
-        albums.select("id"),
-        albums.select(F.explode("artists").alias("id")),
-        songs.select("id"),
-        songs.select(F.col("album").alias("id")),
-        songs.select(F.explode("artists").alias("id")),
-        features.select("id"),
+        ids_of(load_artist_rows(spark, root), ["id"], ["related_artists"]),
+        ids_of(load_album_rows(spark, root), ["id"], ["artists"]),
+        ids_of(load_song_rows(spark, root), ["id", "album"], ["artists"]),
+        load_feature_rows(spark, root).select("id"),
     ]
     distinct_ids = reduce(DataFrame.union, ids).where(F.col("id").isNotNull()).distinct()
     keyed = distinct_ids.select(uuid_from_id("id").alias("uuid"), "id").where(F.col("uuid").isNotNull())

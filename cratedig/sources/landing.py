@@ -85,7 +85,11 @@ def typed_landing(raw: DataFrame, table: str) -> DataFrame:
         values.append(value.alias(name))
         flags.append(F.coalesce(ok, F.lit(False)))
     ok = reduce(lambda a, b: a & b, flags)
-    return raw.where(F.col("id") != "id").select("seq", "landed_at", *values, ok.alias("_ok"))
+    # The typed cells come out of a one-element generator: a filter on ``_ok`` then
+    # stays above it and cannot be pushed into the scan, so the typing runs after
+    # the exchange that ``spread`` adds (on all cores) and is done once per row.
+    typed = F.array(F.struct(*values, ok.alias("_ok")))
+    return raw.where(F.col("id") != "id").select("seq", "landed_at", F.inline(typed))
 
 
 def load_rows(raw: DataFrame, table: str) -> DataFrame:
