@@ -9,6 +9,8 @@ executor never forces the whole chain to rerun.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,26 +38,40 @@ NORMALISED = (
 )
 
 
+def run_together(tasks: dict[str, Callable[[], str]], workers: int = 8) -> dict[str, str]:
+    """Run independent write jobs at the same time; Spark schedules their tasks side by side.
+
+    Each task writes one output and returns its path. Small outputs no longer wait
+    for each other, and the cluster stays busy while one job is in a narrow stage.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def _stage_parents(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
     """Filtered artists, filtered albums and merged songs, written once and read back."""
-    kept = write_table(ops.filter_artists(typed_rows(spark, root, "artist_rows")), f"{out}/stage/filtered_artists")
-    albums = write_table(
-        best_edition(ops.dedupe_albums(typed_rows(spark, root, "album_rows"))), f"{out}/stage/filtered_albums"
-    )
-    songs = ops.filter_songs(typed_rows(spark, root, "song_rows"))
-    merged = write_table(
-        ops.merge_songs(songs, ops.first_features(typed_rows(spark, root, "feature_rows"))), f"{out}/stage/merged_songs"
-    )
-    return {
-        "kept": spark.read.parquet(kept),
-        "albums": spark.read.parquet(albums),
-        "merged": spark.read.parquet(merged),
+    tasks = {
+        "kept": lambda: write_table(
+            ops.filter_artists(typed_rows(spark, root, "artist_rows")), f"{out}/stage/filtered_artists"
+        ),
+        "albums": lambda: write_table(
+            best_edition(ops.dedupe_albums(typed_rows(spark, root, "album_rows"))), f"{out}/stage/filtered_albums"
+        ),
+        "merged": lambda: write_table(
+            ops.merge_songs(
+                ops.filter_songs(typed_rows(spark, root, "song_rows")),
+                ops.first_features(typed_rows(spark, root, "feature_rows")),
+            ),
+            f"{out}/stage/merged_songs",
+        ),
     }
+    return {name: spark.read.parquet(path) for name, path in run_together(tasks).items()}
 
 
-def _write_normalised(parents: dict[str, DataFrame], out: str) -> dict[str, str]:
+def _normalised(parents: dict[str, DataFrame]) -> dict[str, DataFrame]:
     kept, albums, merged = parents["kept"], parents["albums"], parents["merged"]
-    tables = {
+    return {
         "albums": ops.albums_table(albums),
         "artists_albums": ops.artists_albums(albums),
         "songs": ops.songs_table(merged),
@@ -65,7 +81,10 @@ def _write_normalised(parents: dict[str, DataFrame], out: str) -> dict[str, str]
         "artists_artists": ops.artists_artists(kept),
         "genres": ops.genres_table(kept),
     }
-    return {name: write_table(df, f"{out}/tables/{name}") for name, df in tables.items()}
+
+
+def _writer(df: DataFrame, path: str) -> Callable[[], str]:
+    return lambda: write_table(df, path)
 
 
 def _summary(spark: SparkSession, written: dict[str, str]) -> DataFrame:
@@ -83,7 +102,8 @@ def prepare_sql_tables(spark: SparkSession, root: str, out: str | None = None) -
     """Re-key filtered artists, albums and merged songs and write the eight tables."""
     out = out or scratch_path(spark, "sql-tables")
     parents = _stage_parents(spark, root, out)
-    return _summary(spark, _write_normalised(parents, out))
+    tasks = {name: _writer(df, f"{out}/tables/{name}") for name, df in _normalised(parents).items()}
+    return _summary(spark, run_together(tasks))
 
 
 def catalog_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -95,21 +115,32 @@ def catalog_build(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """
     out = out or scratch_path(spark, "catalog")
     parents = _stage_parents(spark, root, out)
-    written = _write_normalised(parents, out)
     merged, kept = parents["merged"], parents["kept"]
-    profiles = {
-        "album_profile": (ops.album_profile(merged), "album", None),
-        "artist_profile": (ops.artist_profile(merged, kept), "id", None),
-        "genre_profile": (ops.genre_profile(merged, kept), "genre", "n"),
+    outputs = {f"tables/{name}": df for name, df in _normalised(parents).items()}
+    outputs["profiles/album_profile"] = ops.album_profile(merged)
+    outputs["profiles/artist_profile"] = ops.artist_profile(merged, kept)
+    outputs["profiles/genre_profile"] = ops.genre_profile(merged, kept)
+    outputs["profiles/song_genres"] = ops.song_genres(merged, kept)
+    written = run_together({name: _writer(df, f"{out}/{name}") for name, df in outputs.items()})
+    exports = {
+        "album_profile": ("album", None),
+        "artist_profile": ("id", None),
+        "genre_profile": ("genre", "n"),
     }
-    for name, (long, key, count_col) in profiles.items():
-        written[name] = write_table(long, f"{out}/profiles/{name}")
-        wide = long_to_wide(spark.read.parquet(written[name]), key, count_col=count_col)
-        export_csv(wide, f"{out}/exports/{name}")
-    labels = write_table(ops.song_genres(merged, kept), f"{out}/profiles/song_genres")
-    export_csv(spark.read.parquet(labels), f"{out}/exports/song_genres")
-    written["song_genres"] = labels
-    return _summary(spark, written)
+
+    def exporter(name: str) -> Callable[[], str]:
+        def export() -> str:
+            table = spark.read.parquet(written[f"profiles/{name}"])
+            if name in exports:
+                key, count_col = exports[name]
+                table = long_to_wide(table, key, count_col=count_col)
+            export_csv(table, f"{out}/exports/{name}")
+            return f"{out}/exports/{name}"
+
+        return export
+
+    run_together({name: exporter(name) for name in [*exports, "song_genres"]})
+    return _summary(spark, {name.split("/", 1)[1]: path for name, path in written.items()})
 
 
 # ---------------------------------------------------------------- incremental merge
