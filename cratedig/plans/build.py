@@ -24,7 +24,7 @@ from cratedig.schemas import FEATURE_COLUMNS, SONG_COLUMNS
 from cratedig.session import scratch_path
 from cratedig.sources.files import export_csv, write_table
 
-UPSERT_CUTOFF = "2026-05-01 00:00:00"
+UPSERT_CUTOFF = "2026-05-01T00:00:00Z"  # an instant in UTC, whatever the session time zone
 
 NORMALISED = (
     "albums",
