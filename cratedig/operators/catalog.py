@@ -31,14 +31,21 @@ def _first_rows(rows: DataFrame, columns) -> DataFrame:
     return dedupe_first(rows.select("seq", *columns, *flag), ["id"], valid=flag[0] if flag else None)
 
 
-def filter_artists(artists: DataFrame, minimum: int = MIN_FOLLOWERS) -> DataFrame:
-    """First landed row per id, then keep followers >= ``minimum`` (null fails)."""
-    return _first_rows(artists, ARTIST_COLUMNS).where(F.col("followers") >= minimum)
+def filter_artists(artists: DataFrame, minimum: int | None = MIN_FOLLOWERS) -> DataFrame:
+    """First landed row per id, then keep followers >= ``minimum`` (null fails).
+
+    ``minimum=None`` keeps every first row: the compacted raw artist table.
+    """
+    first = _first_rows(artists, ARTIST_COLUMNS + (("landed_at",) if "landed_at" in artists.columns else ()))
+    if minimum is None:
+        return first
+    return first.where(F.col("followers") >= minimum).drop("landed_at")
 
 
-def dedupe_albums(albums: DataFrame) -> DataFrame:
+def dedupe_albums(albums: DataFrame, keep_landed_at: bool = False) -> DataFrame:
     """First landed row per album id, all columns unchanged."""
-    return _first_rows(albums, ALBUM_COLUMNS)
+    extra = ("landed_at",) if keep_landed_at and "landed_at" in albums.columns else ()
+    return _first_rows(albums, ALBUM_COLUMNS + extra)
 
 
 def filter_songs(songs: DataFrame) -> DataFrame:

@@ -42,10 +42,6 @@ def dedupe_first(
     return first
 
 
-def _valid_of(df: DataFrame) -> str | None:
-    return VALID if VALID in df.columns else None
-
-
 def market_count(markets: Column | str = "markets") -> Column:
     m = F.col(markets) if isinstance(markets, str) else markets
     return F.coalesce(F.size(m), F.lit(0))
@@ -59,12 +55,26 @@ def best_edition(albums: DataFrame, order_by: str = "seq") -> DataFrame:
     nulls. Each group keeps its row sold in the most markets, ties going to the
     smaller ``order_by``; the row is returned unchanged with ``n_markets`` and a
     1-based ``rank`` over all kept rows (most markets first, then ``order_by``).
+
+    The title-group window only sees a narrow copy of each row (id, order, market
+    count, fold key, artists, track count); the winners' full rows, market lists
+    included, are fetched back with ``restore_rows``. Coming out of the id
+    deduplication, the full rows are already partitioned by id, so only the narrow
+    copies and the winning ids move.
     """
     available = albums.withColumn("n_markets", market_count("markets")).where("n_markets > 0")
-    keyed = available.withColumn("_fold", casefold(F.col("name")))
+    narrow = available.select(
+        "id", order_by, "n_markets", "artists", "total_tracks", casefold(F.col("name")).alias("_fold")
+    )
     w = Window.partitionBy("_fold", "artists", "total_tracks").orderBy(
         F.col("n_markets").desc(), F.col(order_by).asc()
     )
-    kept = keyed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_fold")
+    winners = narrow.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select("id", order_by)
+    kept = restore_rows(available, winners, ["id", order_by])
     ranked, _ = with_row_index(kept, [F.col("n_markets").desc(), F.col(order_by).asc()], "rank", start=1)
     return ranked
+
+
+def restore_rows(df: DataFrame, kept: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The full rows of ``df`` whose ``keys`` survive in ``kept`` (late materialisation)."""
+    return df.join(kept.select(*keys), list(keys), "left_semi")

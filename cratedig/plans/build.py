@@ -22,7 +22,8 @@ from cratedig.operators.ranked import long_to_wide
 from cratedig.plans.catalog import load_feature_rows, load_song_rows, typed_rows
 from cratedig.schemas import FEATURE_COLUMNS, SONG_COLUMNS
 from cratedig.session import scratch_path
-from cratedig.sources.files import export_csv, write_table
+from cratedig.sources.files import export_csv, landing_cells, write_table
+from cratedig.sources.landing import load_rows
 
 UPSERT_CUTOFF = "2026-05-01T00:00:00Z"  # an instant in UTC, whatever the session time zone
 
@@ -50,23 +51,51 @@ def run_together(tasks: dict[str, Callable[[], str]], workers: int = 8) -> dict[
 
 
 def _stage_parents(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
-    """Filtered artists, filtered albums and merged songs, written once and read back."""
-    tasks = {
-        "kept": lambda: write_table(
-            ops.filter_artists(typed_rows(spark, root, "artist_rows")), f"{out}/stage/filtered_artists"
-        ),
-        "albums": lambda: write_table(
-            best_edition(ops.dedupe_albums(typed_rows(spark, root, "album_rows"))), f"{out}/stage/filtered_albums"
-        ),
-        "merged": lambda: write_table(
-            ops.merge_songs(
-                ops.filter_songs(typed_rows(spark, root, "song_rows")),
-                ops.first_features(typed_rows(spark, root, "feature_rows")),
+    """The cleaning layer, written once; every later output reads these files.
+
+    First the landing tables are compacted to their first row per id (artists and
+    albums as new versions of the raw tables, in the landing cell format; songs
+    and features as typed tables), then the filtered artists, the filtered albums
+    in rank order, the merged songs and the per-album song lists follow from the
+    compacted files.
+    """
+    first = run_together(
+        {
+            "artists_first": _writer(
+                ops.filter_artists(typed_rows(spark, root, "artist_rows"), minimum=None),
+                f"{out}/compacted/artist_rows",
+                landing=True,
             ),
-            f"{out}/stage/merged_songs",
-        ),
-    }
-    return {name: spark.read.parquet(path) for name, path in run_together(tasks).items()}
+            "albums_first": _writer(
+                ops.dedupe_albums(typed_rows(spark, root, "album_rows"), keep_landed_at=True),
+                f"{out}/compacted/album_rows",
+                landing=True,
+            ),
+            "songs_first": _writer(ops.filter_songs(typed_rows(spark, root, "song_rows")), f"{out}/stage/filtered_songs"),
+            "features_first": _writer(
+                ops.first_features(typed_rows(spark, root, "feature_rows")), f"{out}/stage/first_features"
+            ),
+        }
+    )
+    artists_first = load_rows(spark.read.parquet(first["artists_first"]), "artist_rows")
+    albums_first = load_rows(spark.read.parquet(first["albums_first"]), "album_rows")
+    songs_first = spark.read.parquet(first["songs_first"])
+    features_first = spark.read.parquet(first["features_first"])
+    filtered_albums = best_edition(albums_first.drop("landed_at")).orderBy("rank")
+    second = run_together(
+        {
+            "kept": _writer(ops.filter_artists(artists_first), f"{out}/stage/filtered_artists"),
+            "albums": _writer(filtered_albums, f"{out}/stage/filtered_albums"),
+            "merged": _writer(ops.merge_songs(songs_first, features_first), f"{out}/stage/merged_songs"),
+            "album_songs": lambda: _export(ops.album_songs(songs_first), f"{out}/exports/album_songs"),
+        }
+    )
+    return {name: spark.read.parquet(second[name]) for name in ("kept", "albums", "merged")}
+
+
+def _export(df: DataFrame, path: str) -> str:
+    export_csv(df, path)
+    return path
 
 
 def _normalised(parents: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -83,7 +112,10 @@ def _normalised(parents: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def _writer(df: DataFrame, path: str) -> Callable[[], str]:
+def _writer(df: DataFrame, path: str, landing: bool = False) -> Callable[[], str]:
+    """A task writing ``df`` to ``path``; ``landing`` writes the landing cell format."""
+    if landing:
+        return lambda: write_table(landing_cells(df), path)
     return lambda: write_table(df, path)
 
 

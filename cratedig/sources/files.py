@@ -35,13 +35,16 @@ def encode_cells(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def append_landing(df: DataFrame, path: str) -> None:
-    """Append rows to a text landing table (Parquet), lists as JSON and booleans as 1/0."""
+def landing_cells(df: DataFrame) -> DataFrame:
+    """``seq`` and ``landed_at`` as they are, every other column as landing text."""
     text = encode_cells(df)
     keep = [c for c in text.columns if c in ("seq", "landed_at")]
-    text.select(*keep, *[F.col(c).cast("string") for c in text.columns if c not in keep]).write.mode(
-        "append"
-    ).parquet(path)
+    return text.select(*keep, *[F.col(c).cast("string") for c in text.columns if c not in keep])
+
+
+def append_landing(df: DataFrame, path: str) -> None:
+    """Append rows to a text landing table (Parquet), lists as JSON and booleans as 1/0."""
+    landing_cells(df).write.mode("append").parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> str:

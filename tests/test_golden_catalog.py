@@ -157,3 +157,15 @@ def test_catalog_build_writes_everything(spark, golden, tmp_path):
     assert summary["album_profile"] == 20 and summary["song_genres"] == 9
     wide = spark.read.options(header=True, multiLine=True, escape='"').csv(str(tmp_path / "out" / "exports" / "album_profile"))
     assert len(wide.columns) == 71 and wide.count() == 2
+
+
+def test_catalog_build_compacts_and_exports(spark, golden, tmp_path):
+    out = str(tmp_path / "run")
+    build.catalog_build(spark, golden, out)
+    compacted = spark.read.parquet(f"{out}/compacted/artist_rows")
+    assert sorted(r["id"] for r in compacted.collect()) == sorted([A, B, C, D])
+    assert {r["id"]: r["followers"] for r in compacted.collect()}[B] == "1000"
+    ranks = [r["rank"] for r in spark.read.parquet(f"{out}/stage/filtered_albums").collect()]
+    assert sorted(ranks) == [1, 2, 3]
+    lists = spark.read.options(header=True, multiLine=True, escape='"').csv(f"{out}/exports/album_songs")
+    assert {r["album"]: r["songs"] for r in lists.collect()}[Y] == f'["{S[5]}","{S[6]}"]'
