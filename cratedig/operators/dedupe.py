@@ -77,4 +77,4 @@ def best_edition(albums: DataFrame, order_by: str = "seq") -> DataFrame:
 
 def restore_rows(df: DataFrame, kept: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The full rows of ``df`` whose ``keys`` survive in ``kept`` (late materialisation)."""
-    return df.join(kept.select(*keys), list(keys), "left_semi")
+    return df.join(kept.select(*keys), list(keys), "left_semi").select(*df.columns)

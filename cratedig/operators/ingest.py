@@ -65,7 +65,7 @@ def flatten_artists(responses: DataFrame) -> DataFrame:
         F.col("request.name").alias("name"),
         F.col("request.followers.total").alias("followers"),
         F.col("request.genres").alias("genres"),
-        F.coalesce(_ids(F.col("b.artists")), F.array().cast("array<string>")).alias("related_artists"),
+        _ids(F.col("b.artists")).alias("related_artists"),
     )
 
 
