@@ -203,3 +203,19 @@ def genre_profile(merged: DataFrame, kept: DataFrame, measures=MEASURES) -> Data
     per_artist = value_counts(song_credits(merged, kept, measures), "artist", measures)
     counts = regroup_counts(per_artist, "artist", artists_genres(kept), "genre")
     return profile_from_counts(counts, "genre", count_col="n")
+
+
+def release_year_profile(merged: DataFrame, albums: DataFrame, measures=MEASURES) -> DataFrame:
+    """Per release year of ``albums`` and measure, over the merged songs fetched under them.
+
+    ``n`` counts the songs of the year; deviations are population ones, as for
+    albums. Albums without a usable release date are left out. Songs are reduced
+    to value counts per album before the album-to-year bridge, so neither a hot
+    album nor a busy year meets a per-song join.
+    """
+    years = albums.select(
+        F.col("id").alias("album"), F.year(release_date("release_date")).alias("year")
+    ).where(F.col("year").isNotNull())
+    per_album = value_counts(merged.where(F.col("album").isNotNull()), "album", measures)
+    counts = regroup_counts(per_album, "album", years, "year")
+    return profile_from_counts(counts, "year", sample_std=False, count_col="n")

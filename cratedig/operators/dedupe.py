@@ -47,6 +47,24 @@ def market_count(markets: Column | str = "markets") -> Column:
     return F.coalesce(F.size(m), F.lit(0))
 
 
+# A title group: case-folded name, ordered artist list and track count; nulls match nulls.
+TITLE_GROUP = ("_fold", "artists", "total_tracks")
+
+
+def _fold() -> Column:
+    return casefold(F.col("name")).alias("_fold")
+
+
+def _group_winners(narrow: DataFrame, order_by: str) -> DataFrame:
+    """The row of each title group sold in the most markets, ties to the smaller ``order_by``.
+
+    ``row_number() = 1`` is planned as a top-1 group limit before the shuffle as
+    well, so a title group with very many editions sends one row per partition.
+    """
+    w = Window.partitionBy(*TITLE_GROUP).orderBy(F.col("n_markets").desc(), F.col(order_by).asc())
+    return narrow.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
 def best_edition(albums: DataFrame, order_by: str = "seq") -> DataFrame:
     """One edition per title group, ranked by availability.
 
@@ -63,13 +81,8 @@ def best_edition(albums: DataFrame, order_by: str = "seq") -> DataFrame:
     copies and the winning ids move.
     """
     available = albums.withColumn("n_markets", market_count("markets")).where("n_markets > 0")
-    narrow = available.select(
-        "id", order_by, "n_markets", "artists", "total_tracks", casefold(F.col("name")).alias("_fold")
-    )
-    w = Window.partitionBy("_fold", "artists", "total_tracks").orderBy(
-        F.col("n_markets").desc(), F.col(order_by).asc()
-    )
-    winners = narrow.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select("id", order_by)
+    narrow = available.select("id", order_by, "n_markets", "artists", "total_tracks", _fold())
+    winners = _group_winners(narrow, order_by).select("id", order_by)
     kept = restore_rows(available, winners, ["id", order_by])
     ranked, _ = with_row_index(kept, [F.col("n_markets").desc(), F.col(order_by).asc()], "rank", start=1)
     return ranked
@@ -78,3 +91,33 @@ def best_edition(albums: DataFrame, order_by: str = "seq") -> DataFrame:
 def restore_rows(df: DataFrame, kept: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The full rows of ``df`` whose ``keys`` survive in ``kept`` (late materialisation)."""
     return df.join(kept.select(*keys), list(keys), "left_semi").select(*df.columns)
+
+
+def edition_groups(albums: DataFrame, order_by: str = "seq") -> DataFrame:
+    """Every album row with the edition its title group kept, to review what was dropped.
+
+    Columns ``kept_id, id, <order_by>, name, artists, total_tracks, n_markets,
+    status``. ``status`` is ``kept`` for the group's chosen edition, ``dropped``
+    for another edition sold somewhere, and ``unsold`` for a row without markets
+    (never chosen). ``kept_id`` is null for a group none of whose editions is
+    sold. Groups and the choice are those of ``best_edition``.
+
+    The winners (one narrow row per group) are joined back to every edition on
+    the group key with null-safe equality; a group with very many editions is a
+    skewed key on the many side only, which adaptive execution splits.
+    """
+    editions = albums.select(
+        "id", order_by, "name", "artists", "total_tracks", market_count("markets").alias("n_markets"), _fold()
+    )
+    winners = _group_winners(editions.where("n_markets > 0"), order_by).select(
+        F.col("id").alias("kept_id"), *[F.col(c).alias(f"_w{c}") for c in TITLE_GROUP]
+    )
+    on = [editions[c].eqNullSafe(winners[f"_w{c}"]) for c in TITLE_GROUP]
+    status = (
+        F.when(F.col("n_markets") == 0, F.lit("unsold"))
+        .when(F.col("id") == F.col("kept_id"), F.lit("kept"))
+        .otherwise(F.lit("dropped"))
+    )
+    return editions.join(winners, on, "left").select(
+        "kept_id", "id", order_by, "name", "artists", "total_tracks", "n_markets", status.alias("status")
+    )

@@ -6,6 +6,9 @@ edges, drop nodes already reached, and repeat until the frontier is empty.
 Each level is cut from its lineage with a reliable checkpoint, so a lost
 executor recomputes at most one level and plans stay small. The edge table is
 hash-partitioned by source once, so each level shuffles only the frontier.
+
+``link_stats`` counts, per artist, its links in the related-artist graph and how
+many of them are returned, as plain aggregations over (artist, neighbour) pairs.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratedig.functions.ids import uuid_from_id
 from cratedig.session import ensure_checkpoint_dir
 
 
@@ -58,3 +62,42 @@ def reachable(edges: DataFrame, seeds: DataFrame, max_hops: int | None = None) -
         levels.append(step.withColumn("hops", F.lit(hop)))
         frontier = step
     return reduce(DataFrame.unionByName, levels)
+
+
+def link_stats(artists: DataFrame) -> DataFrame:
+    """Degree and reciprocity per artist UUID of ``artists``, over their related lists.
+
+    Edges run from each row's artist to every related id, both re-keyed to UUIDs;
+    ids that are not source ids and self-references are ignored, repeats count
+    once. Per artist: ``out_degree`` (artists it lists), ``in_degree`` (rows of
+    ``artists`` listing it), ``degree`` (distinct neighbours either way, as in the
+    undirected graph), ``mutual`` (neighbours linked both ways) and
+    ``reciprocity`` = mutual / out_degree (null without out-links). Every
+    artist of ``artists`` gets a row, zeros included.
+
+    Each edge is tagged once from each end and reduced per (artist, neighbour),
+    then per artist; both steps aggregate before their shuffle, so a hub listed
+    by a third of all artists costs one partial row per map partition.
+    """
+    edges = (
+        artists.select(uuid_from_id("id").alias("src"), F.explode("related_artists").alias("r"))
+        .select("src", uuid_from_id("r").alias("dst"))
+        .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
+    )
+    tagged = edges.select(
+        F.col("src").alias("artist"), F.col("dst").alias("other"), F.lit(1).alias("o"), F.lit(0).alias("i")
+    ).unionByName(
+        edges.select(F.col("dst").alias("artist"), F.col("src").alias("other"), F.lit(0).alias("o"), F.lit(1).alias("i"))
+    )
+    pairs = tagged.groupBy("artist", "other").agg(F.max("o").alias("o"), F.max("i").alias("i"))
+    per_artist = pairs.groupBy("artist").agg(
+        F.sum("o").alias("out_degree"),
+        F.sum("i").alias("in_degree"),
+        F.count(F.lit(1)).alias("degree"),
+        F.sum(F.col("o") * F.col("i")).alias("mutual"),
+    )
+    ids = artists.select(uuid_from_id("id").alias("artist")).where(F.col("artist").isNotNull()).distinct()
+    counts = [F.coalesce(F.col(c).cast("bigint"), F.lit(0).cast("bigint")).alias(c) for c in ("out_degree", "in_degree", "degree", "mutual")]
+    stats = ids.join(per_artist, "artist", "left").select("artist", *counts)
+    reciprocity = F.when(F.col("out_degree") > 0, F.col("mutual") / F.col("out_degree"))
+    return stats.select("*", reciprocity.alias("reciprocity"))

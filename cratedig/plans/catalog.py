@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cratedig.functions.ids import uuid_from_id
 from cratedig.operators import catalog as ops
+from cratedig.operators import dedupe
 from cratedig.operators.dedupe import best_edition
 from cratedig.operators.index import batches_from_end, with_row_index
 from cratedig.sources.landing import load_rows, read_landing, reject_rows, typed_landing
@@ -79,6 +80,11 @@ def filter_songs(spark: SparkSession, root: str) -> DataFrame:
     return ops.filter_songs(typed_rows(spark, root, "song_rows"))
 
 
+def edition_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every first album row with the edition its title group kept and why it was or was not."""
+    return dedupe.edition_groups(ops.dedupe_albums(typed_rows(spark, root, "album_rows")))
+
+
 def album_songs(spark: SparkSession, root: str) -> DataFrame:
     """Each album's song ids in landing order."""
     return ops.album_songs(filter_songs(spark, root))
@@ -146,6 +152,11 @@ def song_genres(spark: SparkSession, root: str) -> DataFrame:
     return ops.song_genres(merge_songs(spark, root), filter_artists(spark, root))
 
 
+def release_year_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per release year of the filtered albums and measure, over their merged songs."""
+    return ops.release_year_profile(merge_songs(spark, root), filter_albums(spark, root))
+
+
 # ---------------------------------------------------------------- checks before normalisation
 
 def uuid_collisions(spark: SparkSession, root: str) -> DataFrame:

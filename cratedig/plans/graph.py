@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cratedig.operators.graph import first_row_id, reachable, related_edges
-from cratedig.plans.catalog import load_artist_rows
+from cratedig.operators.graph import first_row_id, link_stats, reachable, related_edges
+from cratedig.plans.catalog import filter_artists, load_artist_rows
 
 WITHIN_HOPS = 3
 
@@ -22,3 +22,12 @@ def reachable_within_hops(spark: SparkSession, root: str) -> DataFrame:
     return reachable(related_edges(artists), first_row_id(artists), WITHIN_HOPS).select(
         "id", "hops"
     )
+
+
+def artist_graph_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Degree and reciprocity of every kept artist in the related-artist graph.
+
+    Hubs (artists listed by very many others) and one-way lists show up here
+    before a walk over the graph is widened.
+    """
+    return link_stats(filter_artists(spark, root))
