@@ -53,25 +53,32 @@ def read_api_responses(spark: SparkSession, root: str) -> DataFrame:
     return spread(spark.read.schema(API_RESPONSES_DDL).parquet(table_path(root, "api_responses")))
 
 
-def _typed_cell(name: str, kind: str) -> tuple[Column, Column]:
+def _typed_cell(name: str, kind: str) -> Column:
     cell = empty_as_null(F.col(name))
-    if kind == "id":
-        return cell, cell.isNotNull() & is_source_id(cell)
-    if kind == "ref":
-        return cell, cell.isNull() | is_source_id(cell)
-    if kind == "text":
-        return cell, F.lit(True)
+    if kind in ("id", "ref", "text"):
+        return cell
     if kind in ("bigint", "int"):
-        return integer_cell(cell, kind)
+        return integer_cell(cell, kind)[0]
     if kind == "double":
-        return double_cell(cell)
+        return double_cell(cell)[0]
     if kind == "bool":
-        return bool_cell(cell)
+        return bool_cell(cell)[0]
     if kind == "list":
-        return list_cell(cell)
+        return list_cell(cell)[0]
     raise ValueError(f"unknown cell kind {kind!r}")
 
 
+def _cell_ok(raw: Column, typed: Column, kind: str) -> Column:
+    """Whether a cell typed: ids must be source ids, other non-empty cells must parse."""
+    if kind == "id":
+        return typed.isNotNull() & is_source_id(typed)
+    if kind == "ref":
+        return typed.isNull() | is_source_id(typed)
+    if kind == "text":
+        return F.lit(True)
+    return raw.isNull() | (raw == "") | typed.isNotNull()
+
+
 def typed_landing(raw: DataFrame, table: str) -> DataFrame:
     """Data rows of a landing table with typed cells and a ``_ok`` flag per row.
 
@@ -79,17 +86,20 @@ def typed_landing(raw: DataFrame, table: str) -> DataFrame:
     are the rejects.
     """
     layout = LANDING_LAYOUTS[table]
-    values, flags = [], []
-    for name, kind in layout:
-        value, ok = _typed_cell(name, kind)
-        values.append(value.alias(name))
-        flags.append(F.coalesce(ok, F.lit(False)))
-    ok = reduce(lambda a, b: a & b, flags)
     # The typed cells come out of a one-element generator: a filter on ``_ok`` then
     # stays above it and cannot be pushed into the scan, so the typing runs after
     # the exchange that ``spread`` adds (on all cores) and is done once per row.
-    typed = F.array(F.struct(*values, ok.alias("_ok")))
-    return raw.where(F.col("id") != "id").select("seq", "landed_at", F.inline(typed))
+    # The flag is read off the typed output and the raw text carried alongside,
+    # so no cell is parsed twice.
+    typed = F.array(F.struct(*[_typed_cell(name, kind).alias(name) for name, kind in layout]))
+    carried = [F.col(name).alias(f"_raw_{name}") for name, kind in layout if kind not in ("id", "ref", "text")]
+    generated = raw.where(F.col("id") != "id").select("seq", "landed_at", *carried, F.inline(typed))
+    flags = [
+        F.coalesce(_cell_ok(F.col(f"_raw_{name}"), F.col(name), kind), F.lit(False))
+        for name, kind in layout
+    ]
+    ok = reduce(lambda a, b: a & b, flags)
+    return generated.select("seq", "landed_at", *[name for name, _ in layout], ok.alias("_ok"))
 
 
 def load_rows(raw: DataFrame, table: str) -> DataFrame:
