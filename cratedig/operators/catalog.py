@@ -79,6 +79,31 @@ def album_songs(songs_first: DataFrame) -> DataFrame:
     )
 
 
+def landing_progress(raw: DataFrame, typed: DataFrame, table: str) -> DataFrame:
+    """Per hour of ``landed_at``: data rows, header repeats, rejects and first-time ids.
+
+    ``raw`` is the landing table as scanned, ``typed`` its data rows with the
+    ``_ok`` flag. ``new_ids`` counts the rows that are their id's first row that
+    typed, i.e. the rows deduplication keeps, by the hour they landed. Every hour
+    with any row (header repeats included) is reported; the hour counts are small
+    and the joins between them are too.
+    """
+    hour = F.date_trunc("hour", F.col("landed_at")).alias("hour")
+    headers = raw.where(F.col("id") == "id").groupBy(hour).agg(F.count(F.lit(1)).alias("headers"))
+    data = typed.select("seq", "id", hour, VALID)
+    landed = data.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.when(~F.col(VALID), 1).otherwise(0)).alias("rejected")
+    )
+    firsts = dedupe_first(data, ["id"], valid=VALID).groupBy("hour").agg(F.count(F.lit(1)).alias("new_ids"))
+    joined = landed.join(headers, "hour", "full_outer").join(firsts, "hour", "full_outer")
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
+        F.lit(table).alias("table"),
+        "hour",
+        *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c) for c in ("rows", "headers", "rejected", "new_ids")],
+    )
+
+
 # ---------------------------------------------------------------- normalisation
 
 def explode_bridge(df: DataFrame, key: str, array_col: str, key_name: str, element_name: str) -> DataFrame:

@@ -182,6 +182,19 @@ def uuid_collisions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def landing_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing table and hour: rows landed, header repeats, rejected rows, first-time ids.
+
+    Shows how a collection run progressed and where it stopped or re-fetched
+    known ids, from the landing tables alone.
+    """
+    parts = []
+    for table in ("artist_rows", "album_rows", "song_rows", "feature_rows"):
+        raw = read_landing(spark, root, table)
+        parts.append(ops.landing_progress(raw, typed_landing(raw, table), table))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------- work lists
 
 def album_requests(spark: SparkSession, root: str) -> DataFrame:

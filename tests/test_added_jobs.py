@@ -131,3 +131,34 @@ def test_release_year_profile_brute_force(spark):
         lo = int(pos)
         hi = min(lo + 1, len(present) - 1)
         assert abs(row["q50"] - (present[lo] + (present[hi] - present[lo]) * (pos - lo))) < 1e-9
+
+
+def test_landing_progress_by_hour(spark):
+    import datetime
+
+    from cratedig.operators.catalog import landing_progress
+    from cratedig.sources.landing import typed_landing
+
+    def at(h, m):
+        return datetime.datetime(2026, 3, 1, h, m)
+
+    good, other = "A" * 22, "B" * 22
+    # Made-up landing rows: a header repeat per run, a row cut off mid-write, an id
+    # landed twice, an id whose first landing was cut, and an hour with only a header.
+    rows = [
+        (1, at(10, 0), "id", "name", "followers", "genres", "related_artists"),
+        (2, at(10, 5), good, "G", "1200", "['pop']", "[]"),
+        (3, at(10, 9), other, "O", "12", "['ro", None),
+        (4, at(11, 0), "id", "name", "followers", "genres", "related_artists"),
+        (5, at(11, 1), good, "G", "1300", "['pop']", "[]"),
+        (6, at(11, 2), other, "O", "12", "['rock']", "[]"),
+        (7, at(12, 0), "id", "name", "followers", "genres", "related_artists"),
+    ]
+    raw = spark.createDataFrame(
+        rows, "seq bigint, landed_at timestamp, id string, name string, followers string, genres string, related_artists string"
+    )
+    got = {
+        r["hour"].hour: (r["rows"], r["headers"], r["rejected"], r["new_ids"])
+        for r in landing_progress(raw, typed_landing(raw, "artist_rows"), "artist_rows").collect()
+    }
+    assert got == {10: (2, 1, 1, 1), 11: (2, 1, 0, 1), 12: (0, 1, 0, 0)}
