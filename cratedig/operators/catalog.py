@@ -204,6 +204,28 @@ def song_genres(merged: DataFrame, kept: DataFrame) -> DataFrame:
     return credits.join(named, "artist", "inner").select("song", "genre").distinct()
 
 
+def genre_sizes(merged: DataFrame, kept: DataFrame) -> DataFrame:
+    """Per genre of the kept artists: its id, name, artists, their followers, songs.
+
+    ``artists`` counts kept artists carrying the genre (a genre listed twice by
+    one artist counts once) and ``followers`` adds up their followers; ``songs``
+    counts distinct merged songs credited to any of them (0 when none).
+    Both sides reduce to one row per genre before they meet.
+    """
+    carriers = kept.select(uuid_from_id("id").alias("artist"), "followers", F.explode("genres").alias("name")).distinct()
+    per_genre = carriers.groupBy("name").agg(
+        F.count(F.lit(1)).alias("artists"), F.sum("followers").alias("followers")
+    )
+    songs = song_genres(merged, kept).groupBy(F.col("genre").alias("name")).agg(F.count(F.lit(1)).alias("songs"))
+    return per_genre.join(songs, "name", "left").select(
+        genre_id("name").alias("genre"),
+        "name",
+        F.col("artists").cast("bigint").alias("artists"),
+        F.col("followers").cast("bigint").alias("followers"),
+        F.coalesce(F.col("songs"), F.lit(0)).cast("bigint").alias("songs"),
+    )
+
+
 # ---------------------------------------------------------------- profiles
 
 def album_profile(merged: DataFrame, measures=MEASURES) -> DataFrame:

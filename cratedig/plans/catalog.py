@@ -152,6 +152,11 @@ def song_genres(spark: SparkSession, root: str) -> DataFrame:
     return ops.song_genres(merge_songs(spark, root), filter_artists(spark, root))
 
 
+def genre_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre: kept artists carrying it, their follower total and credited merged songs."""
+    return ops.genre_sizes(merge_songs(spark, root), filter_artists(spark, root))
+
+
 def release_year_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per release year of the filtered albums and measure, over their merged songs."""
     return ops.release_year_profile(merge_songs(spark, root), filter_albums(spark, root))
