@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import uuid
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JError
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -13,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints of lineage cuts go once their DataFrame is no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Keyed streaming state (first rows per id, merge sides, work lists) never expires,
     # so keep it in RocksDB on local disk rather than on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,6 +26,9 @@ RECOMMENDED_CONF = {
     ),
 }
 
+#: Scratch folders made by this process; they are removed when it ends.
+_scratch: list[str] = []
+
 
 def build_session(app_name: str = "cratedig", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for."""
@@ -34,19 +43,32 @@ def build_session(app_name: str = "cratedig", master: str | None = None, conf: d
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts, stream checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir``, else the context's checkpoint folder. When
-    neither is set, a ``_checkpoints`` folder under ``spark.sql.warehouse.dir`` is
-    used, since the warehouse is on storage every executor can reach.
+    Taken from ``spark.checkpoint.dir``, else the context's checkpoint folder. A session
+    on one machine may go without: a ``_checkpoints`` folder under the warehouse is used
+    then. On a cluster a missing setting is an error, since executors can't read a folder
+    that only the driver has.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder name below the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/cratedig/{label}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder name below the checkpoint root for one run of one job; it goes when the process ends."""
+    path = f"{checkpoint_root(spark)}/cratedig/{label}-{uuid.uuid4().hex[:12]}"
+    _scratch.append(path)
+    return path
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` as a Parquet table in the shared folder: computed once, and safe when executors are lost."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -55,3 +77,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+@atexit.register
+def _remove_scratch() -> None:
+    context = SparkContext._active_spark_context
+    if context is None:
+        return
+    hadoop = context._jvm.org.apache.hadoop
+    for path in _scratch:
+        with contextlib.suppress(Py4JError, OSError):
+            folder = hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
