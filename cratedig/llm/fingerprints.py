@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from cratedig.session import written
 
 SEGMENT = 256
-STEPS = 3 * SEGMENT
+STEPS = 2 * SEGMENT  # a walk gets through a segment in about so many
 SLOTS = 128
 ROWS = 1 << 14  # segments walked at once
 _random = np.random.default_rng(20240229)
@@ -89,7 +89,7 @@ def fingerprints(pairs: list[tuple[str, int, str]]) -> tuple[np.ndarray, np.ndar
             grid[at, :left] = codes[full * SEGMENT :]
             at += 1
     length = np.array(where, dtype=np.int64)
-    place = np.stack([p[np.searchsorted(p, np.maximum(3 * length, 1)) - 1] for p in PLACES], axis=1)
+    place = np.stack([p[np.searchsorted(p, np.maximum(2 * length, 1)) - 1] for p in PLACES], axis=1)
     segment, step = place // STEPS, np.minimum(place % STEPS, STEPS - 4)
     shared_row, own_row, shared = (np.array(x)[:, None] for x in zip(*row_of, strict=True))
     row = np.where(segment < shared, shared_row + segment, own_row + segment - shared)

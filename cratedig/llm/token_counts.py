@@ -32,7 +32,7 @@ class PieceCounts:
     def __init__(self, model: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.pretokens = re.compile("[ ▁]+[^ ▁]*")
-        self.known = {" ": 1}
+        self.known = {" ": 1, "▁": 1}
 
     def learn(self, pretokens: set[str]) -> None:
         """Count the pieces of pre-tokens not met before, in one call of the library.
@@ -40,7 +40,7 @@ class PieceCounts:
         The library puts a space before each string it is given; it takes the place of the first one.
         """
         if len(self.known) > REMEMBERED:
-            self.known = {" ": 1}
+            self.known = {" ": 1, "▁": 1}
         new = [x for x in pretokens if x not in self.known]
         self.known.update(zip(new, map(len, self.model.encode([x[1:] for x in new], num_threads=1)), strict=True))
 
