@@ -21,6 +21,7 @@ from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
@@ -166,7 +167,7 @@ def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     @F.pandas_udf("array<int>")
     def ids(texts):
         bpe = codec(ranks.value)
-        return texts.map(lambda text: [*chain.from_iterable(bpe.encode(text))])
+        return texts.map(lambda text: np.fromiter(chain.from_iterable(bpe.encode(text)), np.int32))
 
     return docs.withColumn("text", ids("text")).withColumnRenamed("text", "ids")
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cratedig.llm import byte_bpe, fingerprints, mixing, token_counts
+from cratedig.llm import byte_bpe, embedding_dedup, fingerprints, license_scan, mixing, pii, shingle_join, token_counts, token_store, toxicity
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -33,3 +33,33 @@ def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of each document and of an edited version, with their likeness."""
     return fingerprints.edited_likeness(documents(spark, root))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of each document under a Jaccard similarity of 0.8 on five-word shingles."""
+    return shingle_join.near_groups(documents(spark, root))
+
+
+def store_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Write the documents' token ids to a compressed store, and return what is read back from it."""
+    return token_store.stored_and_read(documents(spark, root))
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity scores of all documents, learned from the labels that aren't held out."""
+    return toxicity.score_documents(documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of the embeddings under a cosine of 0.93 within each label."""
+    return embedding_dedup.near_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licenses that each document states."""
+    return license_scan.scan_licenses(documents(spark, root))
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Spans of personal data in each document."""
+    return pii.personal_data(documents(spark, root))
