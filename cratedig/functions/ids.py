@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A source id: 22 characters of the URL-safe base64 alphabet.
-ID_PATTERN = r"^[A-Za-z0-9_-]{22}$"
+# A source id: 22 characters of the URL-safe base64 alphabet and nothing after them, not even a line break.
+ID_PATTERN = r"^[A-Za-z0-9_-]{22}\z"
 
 
 def _dashed(hex_col: Column) -> Column:

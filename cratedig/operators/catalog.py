@@ -178,21 +178,9 @@ def kept_artist_ids(kept: DataFrame) -> DataFrame:
     return kept.select(uuid_from_id("id").alias("artist")).distinct()
 
 
-def song_credits(merged: DataFrame, kept: DataFrame, measures=MEASURES) -> DataFrame:
-    """One row per artist-list element of a merged song whose UUID is a kept artist's.
-
-    Carries the song UUID and its measures. A repeated element counts twice;
-    the kept side is a distinct key set, so it only filters.
-    """
-    credits = merged.select(
-        F.explode("artists").alias("a"), uuid_from_id("id").alias("song"), *measures
-    ).select(uuid_from_id("a").alias("artist"), "song", *measures)
-    return credits.join(kept_artist_ids(kept), "artist", "left_semi")
-
-
-def genre_credits(credits: DataFrame, kept: DataFrame) -> DataFrame:
-    """Each credit paired with every genre of the credited artist (repeats kept)."""
-    return credits.join(artists_genres(kept), "artist", "inner")
+def song_credits(merged: DataFrame, measures=MEASURES) -> DataFrame:
+    """One row per artist-list element of a merged song, with the measures; a repeated element counts twice."""
+    return merged.select(F.explode("artists").alias("a"), *measures).select(uuid_from_id("a").alias("artist"), *measures)
 
 
 def song_genres(merged: DataFrame, kept: DataFrame) -> DataFrame:
@@ -235,23 +223,39 @@ def album_profile(merged: DataFrame, measures=MEASURES) -> DataFrame:
 
 
 def artist_profile(merged: DataFrame, kept: DataFrame, measures=MEASURES) -> DataFrame:
-    """Per kept artist UUID (column ``id``) and measure over its credits; sample deviation."""
-    credits = song_credits(merged, kept, measures).withColumnRenamed("artist", "id")
-    return profile_from_counts(value_counts(credits, "id", measures), "id")
+    """Per kept artist UUID (column ``id``) and measure over its credits; sample deviation.
+
+    Credits are counted by value before they meet the kept artists, so an artist
+    credited on a large share of all songs joins with its distinct values only.
+    """
+    counts = value_counts(song_credits(merged, measures), "artist", measures)
+    return profile_from_counts(counts.join(kept_artist_ids(kept), "artist", "left_semi").withColumnRenamed("artist", "id"), "id")
 
 
 def genre_profile(merged: DataFrame, kept: DataFrame, measures=MEASURES) -> DataFrame:
     """Per genre id and measure over (credit, genre) pairs; ``n`` counts the pairs.
 
-    Value counts are taken per artist first and only then
-    spread over the artist's genres, so the bridge join sees one row per
-    (artist, measure, value) instead of one per credit.
+    Value counts are taken per artist first and then spread over the genres of the
+    kept artists, so the join sees one row per (artist, measure, value), not per credit.
     """
-    per_artist = value_counts(song_credits(merged, kept, measures), "artist", measures)
+    per_artist = value_counts(song_credits(merged, measures), "artist", measures)
     counts = regroup_counts(per_artist, "artist", artists_genres(kept), "genre")
     return profile_from_counts(counts, "genre", count_col="n")
 
 
+def label_coverage(merged: DataFrame, labels: DataFrame, albums: DataFrame) -> DataFrame:
+    """Per release year of a song's album: songs, songs with a genre label, and their share.
+
+    ``labels`` is the song-genre table. The year is null for songs whose album is
+    missing from ``albums`` or has no valid date.
+    """
+    years = albums.select(F.col("id").alias("album"), F.year(release_date("release_date")).alias("year"))
+    labelled = labels.select(F.col("song").alias("uuid"), F.lit(1).alias("label")).distinct()
+    songs = merged.select("album", uuid_from_id("id").alias("uuid")).join(labelled, "uuid", "left").join(years, "album", "left")
+    counted = songs.groupBy("year").agg(F.count(F.lit(1)).alias("songs"), F.count("label").alias("labelled"))
+    return counted.withColumn("share", F.col("labelled") / F.col("songs"))
+
+
 def release_year_profile(merged: DataFrame, albums: DataFrame, measures=MEASURES) -> DataFrame:
     """Per release year of ``albums`` and measure, over the merged songs fetched under them.
 

@@ -65,32 +65,23 @@ def _group_winners(narrow: DataFrame, order_by: str) -> DataFrame:
     return narrow.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def best_edition(albums: DataFrame, order_by: str = "seq") -> DataFrame:
-    """One edition per title group, ranked by availability.
+def chosen_editions(albums: DataFrame, order_by: str = "seq") -> DataFrame:
+    """One edition per title group, with its ``n_markets``.
 
     Albums with no markets are dropped. A title group is (full Unicode case fold of
     ``name``, ``artists`` as an ordered list, ``total_tracks``), nulls matching
     nulls. Each group keeps its row sold in the most markets, ties going to the
-    smaller ``order_by``; the row is returned unchanged with ``n_markets`` and a
-    1-based ``rank`` over all kept rows (most markets first, then ``order_by``).
-
-    The title-group window only sees a narrow copy of each row (id, order, market
-    count, fold key, artists, track count); the winners' full rows, market lists
-    included, are fetched back with ``restore_rows``. Coming out of the id
-    deduplication, the full rows are already partitioned by id, so only the narrow
-    copies and the winning ids move.
+    smaller ``order_by``. Full rows pass one window, so the albums are read and
+    typed once.
     """
     available = albums.withColumn("n_markets", market_count("markets")).where("n_markets > 0")
-    narrow = available.select("id", order_by, "n_markets", "artists", "total_tracks", _fold())
-    winners = _group_winners(narrow, order_by).select("id", order_by)
-    kept = restore_rows(available, winners, ["id", order_by])
-    ranked, _ = with_row_index(kept, [F.col("n_markets").desc(), F.col(order_by).asc()], "rank", start=1)
-    return ranked
+    return _group_winners(available.select("*", _fold()), order_by).drop("_fold")
 
 
-def restore_rows(df: DataFrame, kept: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The full rows of ``df`` whose ``keys`` survive in ``kept`` (late materialisation)."""
-    return df.join(kept.select(*keys), list(keys), "left_semi").select(*df.columns)
+def best_edition(albums: DataFrame, order_by: str = "seq") -> DataFrame:
+    """The chosen editions with a 1-based ``rank`` over all of them: most markets first, then ``order_by``."""
+    order = [F.col("n_markets").desc(), F.col(order_by).asc()]
+    return with_row_index(chosen_editions(albums, order_by), order, "rank", start=1)[0]
 
 
 def edition_groups(albums: DataFrame, order_by: str = "seq") -> DataFrame:

@@ -45,20 +45,17 @@ def with_row_index(
 
 
 def batches_from_end(
-    indexed: DataFrame, index_col: str, total: int, value_col: str, size: int, max_batches: int | None = None
+    indexed: DataFrame, index_col: str, total: int, value_col: str, size: int
 ) -> DataFrame:
     """Pack values into batches of ``size`` counted from the end of a 0-based index.
 
     Batch 0 holds the last ``size`` rows, last first; the final batch holds the
-    remainder. ``max_batches`` keeps only batches 0..max_batches-1. Each group is at
-    most ``size`` rows, so collecting it in one task is bounded.
+    remainder. Each group is at most ``size`` rows, so collecting it in one task is bounded.
     """
     from_end = F.lit(total - 1) - F.col(index_col)
     staged = indexed.select(from_end.alias("_j"), F.col(value_col).alias("_v")).withColumn(
         "batch_no", F.floor(F.col("_j") / size).cast("bigint")
     )
-    if max_batches is not None:
-        staged = staged.where(F.col("batch_no") < max_batches)
     return staged.groupBy("batch_no").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_j", "_v"))), lambda s: s["_v"]).alias("ids")
     )

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +52,11 @@ def run_together(tasks: dict[str, Callable[[], str]], workers: int = 8) -> dict[
         return {name: future.result() for name, future in futures.items()}
 
 
+def _run_folder(out: str) -> str:
+    """A folder of this run below ``out``; names sort by time, and earlier runs stay as they are."""
+    return f"{out.rstrip('/')}/run-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:6]}"
+
+
 def _stage_parents(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
     """The cleaning layer, written once; every later output reads these files.
 
@@ -81,7 +88,7 @@ def _stage_parents(spark: SparkSession, root: str, out: str) -> dict[str, DataFr
     albums_first = load_rows(spark.read.parquet(first["albums_first"]), "album_rows")
     songs_first = spark.read.parquet(first["songs_first"])
     features_first = spark.read.parquet(first["features_first"])
-    filtered_albums = best_edition(albums_first.drop("landed_at")).orderBy("rank")
+    filtered_albums = best_edition(albums_first.drop("landed_at"))
     second = run_together(
         {
             "kept": _writer(ops.filter_artists(artists_first), f"{out}/stage/filtered_artists"),
@@ -132,7 +139,7 @@ def _summary(spark: SparkSession, written: dict[str, str]) -> DataFrame:
 
 def prepare_sql_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Re-key filtered artists, albums and merged songs and write the eight tables."""
-    out = out or scratch_path(spark, "sql-tables")
+    out = _run_folder(out) if out else scratch_path(spark, "sql-tables")
     parents = _stage_parents(spark, root, out)
     tasks = {name: _writer(df, f"{out}/tables/{name}") for name, df in _normalised(parents).items()}
     return _summary(spark, run_together(tasks))
@@ -145,7 +152,7 @@ def catalog_build(spark: SparkSession, root: str, out: str | None = None) -> Dat
     not from the landing rows. Profiles are written long as Parquet and wide as
     header CSV (the export layout, one row per group).
     """
-    out = out or scratch_path(spark, "catalog")
+    out = _run_folder(out) if out else scratch_path(spark, "catalog")
     parents = _stage_parents(spark, root, out)
     merged, kept = parents["merged"], parents["kept"]
     outputs = {f"tables/{name}": df for name, df in _normalised(parents).items()}
@@ -211,10 +218,10 @@ def merge_into(
 def upsert_songs(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Build the merged song table from rows landed before the cutoff, then merge the rest.
 
-    Both steps write new version folders (``v1``, ``v2``), so rerunning after a stop
-    rewrites the same content and never reads a folder while replacing it.
+    Both steps write new version folders (``v1``, ``v2``) of this run, so a rerun after a
+    stop starts afresh, gives the same table and never reads a folder while writing it.
     """
-    work = work or scratch_path(spark, "upsert-songs")
+    work = _run_folder(work) if work else scratch_path(spark, "upsert-songs")
     cutoff = F.lit(UPSERT_CUTOFF).cast("timestamp")
     songs = load_song_rows(spark, root)
     features = load_feature_rows(spark, root)

@@ -2,7 +2,8 @@
 
 Every function takes ``(spark, root)``, where ``root`` is the folder holding the
 landing tables (``artist_rows``, ``album_rows``, ``song_rows``, ``feature_rows``,
-``api_responses`` as Parquet), and returns a lazy DataFrame.
+``api_responses`` as Parquet), and returns a DataFrame. Jobs that number rows (``filter_albums``,
+the batches) sort and checkpoint them when called; all others are lazy.
 """
 
 from __future__ import annotations
@@ -15,12 +16,11 @@ from pyspark.sql import functions as F
 from cratedig.functions.ids import uuid_from_id
 from cratedig.operators import catalog as ops
 from cratedig.operators import dedupe
-from cratedig.operators.dedupe import best_edition
+from cratedig.operators.dedupe import best_edition, chosen_editions
 from cratedig.operators.index import batches_from_end, with_row_index
 from cratedig.sources.landing import load_rows, read_landing, reject_rows, typed_landing
 
 ALBUM_BATCH_SIZE = 20
-ALBUM_BATCH_LIMIT = 13050
 FEATURE_BATCH_SIZE = 50
 ALBUM_TYPES = "album,single"
 
@@ -75,6 +75,11 @@ def filter_albums(spark: SparkSession, root: str) -> DataFrame:
     return best_edition(ops.dedupe_albums(typed_rows(spark, root, "album_rows")))
 
 
+def _editions(spark: SparkSession, root: str) -> DataFrame:
+    """The filtered albums without their ranks, for jobs that need no order."""
+    return chosen_editions(ops.dedupe_albums(typed_rows(spark, root, "album_rows")))
+
+
 def filter_songs(spark: SparkSession, root: str) -> DataFrame:
     """First landed row per song id."""
     return ops.filter_songs(typed_rows(spark, root, "song_rows"))
@@ -99,11 +104,11 @@ def merge_songs(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- normalised tables
 
 def albums_table(spark: SparkSession, root: str) -> DataFrame:
-    return ops.albums_table(filter_albums(spark, root))
+    return ops.albums_table(_editions(spark, root))
 
 
 def artists_albums(spark: SparkSession, root: str) -> DataFrame:
-    return ops.artists_albums(filter_albums(spark, root))
+    return ops.artists_albums(_editions(spark, root))
 
 
 def songs_table(spark: SparkSession, root: str) -> DataFrame:
@@ -152,6 +157,12 @@ def song_genres(spark: SparkSession, root: str) -> DataFrame:
     return ops.song_genres(merge_songs(spark, root), filter_artists(spark, root))
 
 
+def label_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per release year, the share of merged songs that have a genre label."""
+    merged, kept = merge_songs(spark, root), filter_artists(spark, root)
+    return ops.label_coverage(merged, ops.song_genres(merged, kept), _editions(spark, root))
+
+
 def genre_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Per genre: kept artists carrying it, their follower total and credited merged songs."""
     return ops.genre_sizes(merge_songs(spark, root), filter_artists(spark, root))
@@ -159,7 +170,7 @@ def genre_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 def release_year_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per release year of the filtered albums and measure, over their merged songs."""
-    return ops.release_year_profile(merge_songs(spark, root), filter_albums(spark, root))
+    return ops.release_year_profile(merge_songs(spark, root), _editions(spark, root))
 
 
 # ---------------------------------------------------------------- checks before normalisation
@@ -209,11 +220,11 @@ def album_requests(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def album_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Filtered album ids in batches of 20 from the end of the ranking, at most 13,050 batches."""
-    ranked = filter_albums(spark, root).select("id", (F.col("rank") - 1).alias("_i"))
-    total = ranked.count()
-    return batches_from_end(ranked, "_i", total, "id", ALBUM_BATCH_SIZE, ALBUM_BATCH_LIMIT)
+def album_fetch_batches(spark: SparkSession, root: str, size: int = ALBUM_BATCH_SIZE) -> DataFrame:
+    """Every filtered album id in batches of ``size``, from the end of the ranking."""
+    narrow = _editions(spark, root).select("id", "seq", "n_markets")
+    ranked, total = with_row_index(narrow, [F.col("n_markets").desc(), F.col("seq").asc()], "_i")
+    return batches_from_end(ranked, "_i", total, "id", size)
 
 
 def feature_batches(spark: SparkSession, root: str) -> DataFrame:

@@ -28,29 +28,14 @@ def table_glob(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{{{table}.parquet}}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that came out in fewer splits than the cluster has cores.
-
-    A landing file written as one Parquet row group cannot be split, so all of
-    its typing and JSON parsing would run in one task. Large tables scan in many
-    splits and are left untouched; a small one is hash-spread over the cores on
-    ``seq``, which is unique (so no skew) and, unlike a round-robin split, needs
-    no sort to stay deterministic when a task is retried.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, "seq")
-    return df
-
-
 def read_landing(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Scan one text landing table (Parquet) under ``root`` with its declared schema."""
-    return spread(spark.read.schema(landing_ddl(table)).parquet(table_path(root, table)))
+    return spark.read.schema(landing_ddl(table)).parquet(table_path(root, table))
 
 
 def read_api_responses(spark: SparkSession, root: str) -> DataFrame:
     """Scan the landed API responses under ``root``."""
-    return spread(spark.read.schema(API_RESPONSES_DDL).parquet(table_path(root, "api_responses")))
+    return spark.read.schema(API_RESPONSES_DDL).parquet(table_path(root, "api_responses"))
 
 
 def _typed_cell(name: str, kind: str) -> Column:
@@ -87,8 +72,7 @@ def typed_landing(raw: DataFrame, table: str) -> DataFrame:
     """
     layout = LANDING_LAYOUTS[table]
     # The typed cells come out of a one-element generator: a filter on ``_ok`` then
-    # stays above it and cannot be pushed into the scan, so the typing runs after
-    # the exchange that ``spread`` adds (on all cores) and is done once per row.
+    # stays above it and cannot be pushed into the scan, so each cell is typed once.
     # The flag is read off the typed output and the raw text carried alongside,
     # so no cell is parsed twice.
     typed = F.array(F.struct(*[_typed_cell(name, kind).alias(name) for name, kind in layout]))

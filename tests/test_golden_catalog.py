@@ -5,6 +5,8 @@ All ids, names and values below are made up for the test.
 
 from __future__ import annotations
 
+import os
+
 import math
 
 import pytest
@@ -155,13 +157,17 @@ def test_catalog_build_writes_everything(spark, golden, tmp_path):
     summary = {r["table"]: r["rows"] for r in build.catalog_build(spark, golden, str(tmp_path / "out")).collect()}
     assert summary["songs"] == 5 and summary["artists"] == 2 and summary["genres"] == 2
     assert summary["album_profile"] == 20 and summary["song_genres"] == 9
-    wide = spark.read.options(header=True, multiLine=True, escape='"').csv(str(tmp_path / "out" / "exports" / "album_profile"))
+    wide = spark.read.options(header=True, multiLine=True, escape='"').csv(str(tmp_path / "out" / "run-*" / "exports" / "album_profile"))
     assert len(wide.columns) == 71 and wide.count() == 2
 
 
 def test_catalog_build_compacts_and_exports(spark, golden, tmp_path):
     out = str(tmp_path / "run")
     build.catalog_build(spark, golden, out)
+    first = {r["table"]: r["rows"] for r in build.catalog_build(spark, golden, out).collect()}
+    runs = sorted(os.listdir(out))  # a second run leaves the first one as it is
+    assert len(runs) == 2 and first["songs"] == 5
+    out = f"{out}/{runs[0]}"
     compacted = spark.read.parquet(f"{out}/compacted/artist_rows")
     assert sorted(r["id"] for r in compacted.collect()) == sorted([A, B, C, D])
     assert {r["id"]: r["followers"] for r in compacted.collect()}[B] == "1000"

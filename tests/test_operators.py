@@ -6,10 +6,14 @@ import random
 
 from pyspark.sql import functions as F
 
+from cratedig.functions.ids import is_source_id
+from cratedig.operators.catalog import artist_profile, song_credits
 from cratedig.operators.dedupe import dedupe_first
 from cratedig.operators.graph import reachable
 from cratedig.operators.index import batches_from_end, with_row_index
 from cratedig.operators.profile import profile
+from cratedig.operators.ranked import value_counts
+from cratedig.streaming.core import latest_epoch
 
 
 def test_row_index_is_dense_and_ordered(spark):
@@ -30,8 +34,6 @@ def test_batches_from_end(spark):
         1: [str(i) for i in range(25, 5, -1)],
         2: [str(i) for i in range(5, 0, -1)],
     }
-    capped = batches_from_end(df.withColumn("i", F.col("rank") - 1), "i", 45, "id", 20, max_batches=2)
-    assert sorted(r["batch_no"] for r in capped.collect()) == [0, 1]
 
 
 def test_dedupe_first_is_idempotent_and_ignores_partitioning(spark):
@@ -77,3 +79,34 @@ def test_quantiles_match_brute_force(spark):
         assert abs(got[g]["avg"] - sum(vals) / len(vals)) < 1e-9
     assert got["solo"]["std"] is None and got["solo"]["q50"] == 3.0
     assert got["empty"]["avg"] is None and got["empty"]["q0"] is None
+
+
+def test_no_batch_is_left_out(spark):
+    """More batches than a fetch run of 13,050 requests once took."""
+    batches = batches_from_end(spark.range(14_000).withColumn("i", F.col("id")), "i", 14_000, "id", 1)
+    assert batches.count() == 14_000 and batches.agg(F.min("ids"), F.max("ids")).first() == ([0], [13_999])
+
+
+def test_id_with_a_line_break_is_no_source_id(spark):
+    ids = spark.createDataFrame([("A" * 22,), ("A" * 22 + "\n",)], "id string")
+    assert [r[0] for r in ids.select(is_source_id(F.col("id"))).collect()] == [True, False]
+
+
+def test_values_are_counted_before_the_join_on_artist(spark):
+    songs = spark.createDataFrame([(["A" * 22], 1.0)], "artists array<string>, tempo double")
+    kept = spark.createDataFrame([("A" * 22, ["pop"])], "id string, genres array<string>")
+    counted = value_counts(song_credits(songs, ["tempo"]), "artist", ["tempo"])
+    assert artist_profile(songs, kept, ["tempo"]).count() == 1
+    plan = artist_profile(songs, kept, ["tempo"])._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Join LeftSemi") :]
+    assert "count(1)" in below and counted.count() == 1
+
+
+def test_newest_finished_work_list(spark, tmp_path):
+    out = str(tmp_path / "list")
+    spark.range(3).write.parquet(f"{out}/epoch=9")
+    spark.range(0).write.parquet(f"{out}/epoch=10")
+    assert latest_epoch(spark, out).count() == 0  # the last item has gone, and none comes back
+    spark.range(5).write.parquet(f"{out}/epoch=11")
+    (tmp_path / "list" / "epoch=11" / "_SUCCESS").unlink()  # as if it were still being written
+    assert latest_epoch(spark, out).count() == 0
