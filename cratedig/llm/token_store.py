@@ -46,7 +46,8 @@ class WordIds(dict):
     """Ids of texts by the tokenizers library, which is asked once for each word it has to split.
 
     The vocabulary works on lower-case words, signs and single digits, none of which reach over
-    white space. As a dict this holds the ids of words met lately, as bytes.
+    white space. As a dict this holds the ids of what stands between white space in the texts met
+    lately, as bytes; ``words`` holds those of its parts.
     """
 
     WORDS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
@@ -55,7 +56,7 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: bytes):
         super().__init__()
-        self.library = Tokenizer.from_buffer(tokenizer)
+        self.library, self.words = Tokenizer.from_buffer(tokenizer), {}
         vocabulary = self.library.get_vocab(with_added_tokens=True)
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for word, i in vocabulary.items() if word.endswith("</w>")]] = True
@@ -68,23 +69,29 @@ class WordIds(dict):
         ids = self.ask(" ".join(words))
         cuts = np.flatnonzero(self.ends[ids]) + 1
         if len(cuts) != len(words):  # some are more than one word to the library
-            self.update((word, self.ask(word).tobytes()) for word in words)
+            self.words.update((word, self.ask(word).tobytes()) for word in words)
             return
         data, start = ids.tobytes(), 0
         for word, end in zip(words, (4 * cuts).tolist(), strict=True):
-            self[word] = data[start:end]
+            self.words[word] = data[start:end]
             start = end
 
+    def learn_chunks(self, chunks: set[str]) -> None:
+        """Ids of what stands between white space, from those of its words."""
+        split = {chunk: self.WORDS.findall(chunk) for chunk in chunks}
+        if new := [word for word in set().union(*split.values()) if word not in self.words]:
+            self.learn(new)
+        self.update((chunk, b"".join(map(self.words.__getitem__, words))) for chunk, words in split.items())
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, with the end id."""
-        if len(self) > REMEMBERED:
-            self.clear()
-        split, end = [], np.uint32(END).tobytes()
-        for text in texts:
-            split.append(None if self.WHOLE.search(text) else self.WORDS.findall(unicodedata.normalize("NFC", text).lower()))
-        if new := [w for w in dict.fromkeys(w for words in split if words for w in words) if w not in self]:
-            self.learn(new)
-        return [np.frombuffer((self.ask(text).tobytes() if words is None else b"".join(map(self.__getitem__, words))) + end, np.uint32) for text, words in zip(texts, split, strict=True)]
+        for known in (self, self.words):
+            if len(known) > REMEMBERED:
+                known.clear()
+        end = np.uint32(END).tobytes()
+        split = [None if self.WHOLE.search(text) else unicodedata.normalize("NFC", text).lower().split() for text in texts]
+        self.learn_chunks({chunk for chunk in set().union(*filter(None, split)) if chunk not in self})
+        return [np.frombuffer((self.ask(text).tobytes() if chunks is None else b"".join(map(self.__getitem__, chunks))) + end, np.uint32) for text, chunks in zip(texts, split, strict=True)]
 
 
 @lru_cache(maxsize=2)
