@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 #: The pre-tokens of the vocabulary, as its authors published the pattern.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 STRETCH = 1 << 18
 
 
@@ -88,7 +88,8 @@ class ByteBpe(dict):
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.lookup = PerfectHash(ranks)
+        self.lookup, self.ranks = PerfectHash(ranks), ranks
+        self.single = [ranks[bytes([i])] for i in range(256)]
         self.bytes = {rank: word for word, rank in ranks.items()}
         self.pieces = regex.compile(PATTERN)
         self.boundary = regex.compile(r"(?<=\S) ")
@@ -105,9 +106,9 @@ class ByteBpe(dict):
 
     def merged(self, raw: bytes) -> list[int]:
         """Ids of a pre-token that is no entry itself, by merging its bytes."""
-        get, size = self.lookup.get, len(raw)
+        get, size = self.ranks.get, len(raw)
         after, before = [*range(1, size + 1)], [*range(-1, size - 1)]
-        ends, ids = [*range(1, size + 1)], [get(raw[i : i + 1]) for i in range(size)]
+        ends, ids = [*range(1, size + 1)], [*map(self.single.__getitem__, raw)]
         heap = [(rank, i, i + 2) for i in range(size - 1) if (rank := get(raw[i : i + 2])) is not None]
         heapq.heapify(heap)
         while heap:
