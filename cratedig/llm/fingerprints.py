@@ -193,7 +193,7 @@ def edited_likeness(docs: DataFrame, at_once: int = 512) -> DataFrame:
             yield pa.RecordBatch.from_arrays(last, names=names)
 
     names = [x.split()[0] for x in f"{RESULT}, {OPEN}".split(", ")]
-    found = written(texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(in_order, f"{RESULT}, {OPEN}"), "fingerprints")
+    found = written(texts.repartitionByRange(order[0]).sortWithinPartitions(*order).mapInArrow(in_order, f"{RESULT}, {OPEN}"), "fingerprints")
     by_task = W.orderBy("task")
 
     def following(column: str):

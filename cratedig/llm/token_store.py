@@ -38,7 +38,7 @@ BLOCK = 1 << 20
 #: Passes over a block; a pair must occur ``LEAST`` times; new symbols of a pass at most.
 PASSES, LEAST, RULES = 4, 12, 1 << 15
 BASE = 1 << 17  # the first new symbol
-REMEMBERED = 500_000
+REMEMBERED, WORDS_REMEMBERED = 350_000, 800_000
 STORE = "shard int, block int, doc_ids array<long>, lengths array<long>, left binary, right binary, spans binary, symbols binary"
 
 
@@ -52,7 +52,7 @@ class WordIds(dict):
 
     WORDS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
     #: Special strings, and characters whose lower case or white space the library sees otherwise than Python.
-    WHOLE = re.compile("[\x1c-\x1fİΣ]|<\\|(?:start|end)oftext\\|>")
+    WHOLE = ("<|startoftext|>", "<|endoftext|>", *"\x1c\x1d\x1e\x1fİΣ")
 
     def __init__(self, tokenizer: bytes):
         super().__init__()
@@ -85,11 +85,11 @@ class WordIds(dict):
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, with the end id."""
-        for known in (self, self.words):
-            if len(known) > REMEMBERED:
+        for known, most in ((self, REMEMBERED), (self.words, WORDS_REMEMBERED)):
+            if len(known) > most:
                 known.clear()
         end = np.uint32(END).tobytes()
-        split = [None if self.WHOLE.search(text) else unicodedata.normalize("NFC", text).lower().split() for text in texts]
+        split = [None if any(map(text.__contains__, self.WHOLE)) else unicodedata.normalize("NFC", text).lower().split() for text in texts]
         self.learn_chunks({chunk for chunk in set().union(*filter(None, split)) if chunk not in self})
         return [np.frombuffer((self.ask(text).tobytes() if chunks is None else b"".join(map(self.__getitem__, chunks))) + end, np.uint32) for text, chunks in zip(texts, split, strict=True)]
 
@@ -187,9 +187,8 @@ def write_store(docs: DataFrame, out: str, path: str | None = None, at_once: int
         if held:
             yield block()
 
-    order = ["doc_id", "text"]
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
-    texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(blocks, STORE).write.parquet(out)
+    texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(blocks, STORE).write.parquet(out)
 
 
 def read_documents(store: DataFrame) -> DataFrame:
