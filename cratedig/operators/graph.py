@@ -4,8 +4,8 @@ Spark's recursive CTE cannot stop on a cycle (it rejects ``UNION``), so the walk
 is a loop of DataFrame steps run on the executors: join the frontier to the
 edges, drop nodes already reached, and repeat until the frontier is empty.
 Each level is cut from its lineage with a reliable checkpoint, so a lost
-executor recomputes at most one level and plans stay small. The edge table is
-hash-partitioned by source once, so each level shuffles only the frontier.
+executor recomputes at most one level and plans stay small. A level joins the
+frontier to all edges.
 
 ``link_stats`` counts, per artist, its links in the related-artist graph and how
 many of them are returned, as plain aggregations over (artist, neighbour) pairs.
