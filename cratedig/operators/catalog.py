@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cratedig.functions.dates import release_date
 from cratedig.functions.ids import genre_id, uuid_from_id
 from cratedig.operators.dedupe import VALID, dedupe_first
+from cratedig.operators.index import with_row_index
 from cratedig.operators.ranked import profile_from_counts, regroup_counts, value_counts
 from cratedig.schemas import ALBUM_COLUMNS, ARTIST_COLUMNS, FEATURE_COLUMNS, MEASURES, SONG_COLUMNS
 
@@ -79,6 +80,18 @@ def album_songs(songs_first: DataFrame) -> DataFrame:
     )
 
 
+def album_song_order(songs_first: DataFrame) -> DataFrame:
+    """One row per song with its 1-based position in its album, in landing (seq) order.
+
+    All songs are numbered across the cluster and each album's first number is taken off, so an
+    album with a large share of all songs is never in one task.
+    """
+    songs = songs_first.where(F.col("album").isNotNull()).select("album", "seq", "id")
+    numbered, _ = with_row_index(songs, [F.col("album").asc(), F.col("seq").asc()], "_i", start=1)
+    before = numbered.groupBy("album").agg((F.min("_i") - 1).alias("_before"))
+    return numbered.join(before, "album").select("album", (F.col("_i") - F.col("_before")).alias("position"), F.col("id").alias("song"))
+
+
 def landing_progress(raw: DataFrame, typed: DataFrame, table: str) -> DataFrame:
     """Per hour of ``landed_at``: data rows, header repeats, rejects and first-time ids.
 
@@ -106,11 +119,6 @@ def landing_progress(raw: DataFrame, typed: DataFrame, table: str) -> DataFrame:
 
 # ---------------------------------------------------------------- normalisation
 
-def explode_bridge(df: DataFrame, key: str, array_col: str, key_name: str, element_name: str) -> DataFrame:
-    """One row per list element, keyed by the row's key; empty lists give no rows."""
-    return df.select(F.col(key).alias(key_name), F.explode(array_col).alias(element_name))
-
-
 def albums_table(albums: DataFrame) -> DataFrame:
     return albums.select(
         uuid_from_id("id").alias("id"),
@@ -192,6 +200,20 @@ def song_genres(merged: DataFrame, kept: DataFrame) -> DataFrame:
     return credits.join(named, "artist", "inner").select("song", "genre").distinct()
 
 
+def song_details(merged: DataFrame, albums: DataFrame, kept: DataFrame) -> DataFrame:
+    """Merged songs with their album's name and date, where it was kept, and their sorted genre names."""
+    titles = albums.select(
+        F.col("id").alias("album"), F.col("name").alias("album_name"), release_date("release_date").alias("release_date")
+    )
+    named = kept.select(uuid_from_id("id").alias("artist"), F.explode("genres").alias("genre"))
+    credits = merged.select("id", F.explode("artists").alias("a")).select("id", uuid_from_id("a").alias("artist"))
+    genres = credits.join(named, "artist").groupBy("id").agg(F.array_sort(F.collect_set("genre")).alias("genres"))
+    return merged.join(titles, "album", "left").join(genres, "id", "left").select(
+        "id", "name", "album", "album_name", "release_date", "artists",
+        F.coalesce("genres", F.array().cast("array<string>")).alias("genres"), "duration_ms", "tempo",
+    )
+
+
 def genre_sizes(merged: DataFrame, kept: DataFrame) -> DataFrame:
     """Per genre of the kept artists: its id, name, artists, their followers, songs.
 

@@ -19,13 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedig.operators import catalog as ops
+from cratedig.operators import tables as table_ops
 from cratedig.operators.dedupe import best_edition, dedupe_first
+from cratedig.operators.landed import landing_rows, response_seq, unlanded
 from cratedig.operators.ranked import long_to_wide
-from cratedig.plans.catalog import load_feature_rows, load_song_rows, typed_rows
-from cratedig.schemas import FEATURE_COLUMNS, SONG_COLUMNS
+from cratedig.plans.catalog import filter_artists, load_feature_rows, load_song_rows, merge_songs, raw_rejects, typed_rows
+from cratedig.schemas import FEATURE_COLUMNS, LANDING_LAYOUTS, SONG_COLUMNS
 from cratedig.session import scratch_path
-from cratedig.sources.files import export_csv, landing_cells, write_table
-from cratedig.sources.landing import load_rows
+from cratedig.sources.files import export_csv, landing_cells, read_table, write_table
+from cratedig.sources.landing import load_rows, read_api_responses, read_landing, table_path
 
 UPSERT_CUTOFF = "2026-05-01T00:00:00Z"  # an instant in UTC, whatever the session time zone
 
@@ -64,7 +66,7 @@ def _stage_parents(spark: SparkSession, root: str, out: str) -> dict[str, DataFr
     albums as new versions of the raw tables, in the landing cell format; songs
     and features as typed tables), then the filtered artists, the filtered albums
     in rank order, the merged songs and the per-album song lists follow from the
-    compacted files.
+    compacted files. Rows that do not type are listed in ``rejects``.
     """
     first = run_together(
         {
@@ -82,6 +84,7 @@ def _stage_parents(spark: SparkSession, root: str, out: str) -> dict[str, DataFr
             "features_first": _writer(
                 ops.first_features(typed_rows(spark, root, "feature_rows")), f"{out}/stage/first_features"
             ),
+            "rejects": _writer(raw_rejects(spark, root), f"{out}/rejects"),
         }
     )
     artists_first = load_rows(spark.read.parquet(first["artists_first"]), "artist_rows")
@@ -137,12 +140,76 @@ def _summary(spark: SparkSession, written: dict[str, str]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _write_tables(parents: dict[str, DataFrame], out: str) -> dict[str, str]:
+    return run_together({name: _writer(df, f"{out}/tables/{name}") for name, df in _normalised(parents).items()})
+
+
 def prepare_sql_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Re-key filtered artists, albums and merged songs and write the eight tables."""
     out = _run_folder(out) if out else scratch_path(spark, "sql-tables")
-    parents = _stage_parents(spark, root, out)
-    tasks = {name: _writer(df, f"{out}/tables/{name}") for name, df in _normalised(parents).items()}
-    return _summary(spark, run_together(tasks))
+    return _summary(spark, _write_tables(_stage_parents(spark, root, out), out))
+
+
+def catalog_integrity(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    """Repeated ids and dangling keys of the eight catalogue tables, to see before a database load.
+
+    ``tables`` is the ``tables`` folder of a finished build; without it the tables are built first.
+    """
+    if tables is None:
+        out = scratch_path(spark, "checked-tables")
+        _write_tables(_stage_parents(spark, root, out), out)
+        tables = f"{out}/tables"
+    return table_ops.key_problems({name: read_table(spark, f"{tables}/{name}") for name in NORMALISED})
+
+
+def genre_correlations(spark: SparkSession, root: str, build: str | None = None, export: str | None = None) -> DataFrame:
+    """Correlation of each audio measure with each genre label over the labelled songs.
+
+    ``build`` is the run folder of a finished ``catalog_build``; without it the songs and their
+    labels are built first. With ``export`` the result is also written there as header CSV.
+    """
+    if build is None:
+        build = scratch_path(spark, "labelled-songs")
+        merged = read_table(spark, write_table(merge_songs(spark, root), f"{build}/stage/merged_songs"))
+        write_table(ops.songs_table(merged), f"{build}/tables/songs")
+        write_table(ops.song_genres(merged, filter_artists(spark, root)), f"{build}/profiles/song_genres")
+    result = table_ops.genre_correlations(read_table(spark, f"{build}/tables/songs"), read_table(spark, f"{build}/profiles/song_genres"))
+    if export:
+        export_csv(result, export)
+    return result
+
+
+# ---------------------------------------------------------------- from responses
+
+def catalog_from_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """A crawl's responses to the catalogue; returns the merged songs with album and genres.
+
+    Collected rows land in ``landing`` below this run's folder, in the format of the landing tables,
+    and everything else is built from there: the list of rejects, the eight catalogue tables and the
+    song-genre labels, also as CSV. A rerun starts a folder of its own, so no row is lost or repeated.
+    """
+    out = _run_folder(out) if out else scratch_path(spark, "crawl-catalog")
+    responses = read_api_responses(spark, root, "crawl_responses")
+    run_together({t: _writer(landing_rows(responses, t), table_path(f"{out}/landing", t)) for t in LANDING_LAYOUTS})
+    parents = _stage_parents(spark, f"{out}/landing", out)
+    _write_tables(parents, out)
+    labels = write_table(ops.song_genres(parents["merged"], parents["kept"]), f"{out}/profiles/song_genres")
+    export_csv(read_table(spark, labels), f"{out}/exports/song_genres")
+    return ops.song_details(parents["merged"], parents["albums"], parents["kept"])
+
+
+def unlanded_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Ids that a crawl's responses carried but the landing tables lack, with the first response's ``seq``.
+
+    The rows themselves are written below ``out`` in landing format, one folder a table, so they can
+    be appended without fetching again.
+    """
+    out = _run_folder(out) if out else scratch_path(spark, "unlanded-rows")
+    responses = read_api_responses(spark, root, "crawl_responses")
+    missing = {t: unlanded(responses, load_rows(read_landing(spark, root, t), t), t) for t in LANDING_LAYOUTS}
+    paths = run_together({t: _writer(df, table_path(out, t)) for t, df in missing.items()})
+    parts = [read_landing(spark, out, t).select(F.lit(t).alias("table"), "id", response_seq().alias("seq")) for t in paths]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def catalog_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -95,6 +95,11 @@ def album_songs(spark: SparkSession, root: str) -> DataFrame:
     return ops.album_songs(filter_songs(spark, root))
 
 
+def album_song_order(spark: SparkSession, root: str) -> DataFrame:
+    """One row per album and song with the song's position in landing order."""
+    return ops.album_song_order(filter_songs(spark, root))
+
+
 def merge_songs(spark: SparkSession, root: str) -> DataFrame:
     """First song rows joined with first feature rows on the song id."""
     features = ops.first_features(typed_rows(spark, root, "feature_rows"))

@@ -33,9 +33,9 @@ def read_landing(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(landing_ddl(table)).parquet(table_path(root, table))
 
 
-def read_api_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Scan the landed API responses under ``root``."""
-    return spark.read.schema(API_RESPONSES_DDL).parquet(table_path(root, "api_responses"))
+def read_api_responses(spark: SparkSession, root: str, table: str = "api_responses") -> DataFrame:
+    """Scan a table of landed API responses under ``root``."""
+    return spark.read.schema(API_RESPONSES_DDL).parquet(table_path(root, table))
 
 
 def _typed_cell(name: str, kind: str) -> Column:
