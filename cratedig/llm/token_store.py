@@ -38,7 +38,7 @@ BLOCK = 1 << 20
 #: Passes over a block; a pair must occur ``LEAST`` times; new symbols of a pass at most.
 PASSES, LEAST, RULES = 4, 12, 1 << 15
 BASE = 1 << 17  # the first new symbol
-REMEMBERED, WORDS_REMEMBERED = 350_000, 800_000
+REMEMBERED = 900_000
 STORE = "shard int, block int, doc_ids array<long>, lengths array<long>, left binary, right binary, spans binary, symbols binary"
 
 
@@ -47,7 +47,7 @@ class WordIds(dict):
 
     The vocabulary works on lower-case words, signs and single digits, none of which reach over
     white space. As a dict this holds the ids of what stands between white space in the texts met
-    lately, as bytes; ``words`` holds those of its parts.
+    lately, and of its words, as bytes.
     """
 
     WORDS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
@@ -56,7 +56,8 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: bytes):
         super().__init__()
-        self.library, self.words = Tokenizer.from_buffer(tokenizer), {}
+        self.library = Tokenizer.from_buffer(tokenizer)
+        self.library.model._resize_cache(0)  # no word is asked for twice
         vocabulary = self.library.get_vocab(with_added_tokens=True)
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for word, i in vocabulary.items() if word.endswith("</w>")]] = True
@@ -69,25 +70,25 @@ class WordIds(dict):
         ids = self.ask(" ".join(words))
         cuts = np.flatnonzero(self.ends[ids]) + 1
         if len(cuts) != len(words):  # some are more than one word to the library
-            self.words.update((word, self.ask(word).tobytes()) for word in words)
+            self.update((word, self.ask(word).tobytes()) for word in words)
             return
         data, start = ids.tobytes(), 0
         for word, end in zip(words, (4 * cuts).tolist(), strict=True):
-            self.words[word] = data[start:end]
+            self[word] = data[start:end]
             start = end
 
     def learn_chunks(self, chunks: set[str]) -> None:
         """Ids of what stands between white space, from those of its words."""
-        split = {chunk: self.WORDS.findall(chunk) for chunk in chunks}
-        if new := [word for word in set().union(*split.values()) if word not in self.words]:
+        whole = {chunk for chunk in chunks if chunk.isalpha()}
+        split = {chunk: self.WORDS.findall(chunk) for chunk in chunks - whole}
+        if new := [word for word in whole.union(*split.values()) if word not in self]:
             self.learn(new)
-        self.update((chunk, b"".join(map(self.words.__getitem__, words))) for chunk, words in split.items())
+        self.update([(chunk, b"".join(map(self.__getitem__, words))) for chunk, words in split.items()])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, with the end id."""
-        for known, most in ((self, REMEMBERED), (self.words, WORDS_REMEMBERED)):
-            if len(known) > most:
-                known.clear()
+        if len(self) > REMEMBERED:
+            self.clear()
         end = np.uint32(END).tobytes()
         split = [None if any(map(text.__contains__, self.WHOLE)) else unicodedata.normalize("NFC", text).lower().split() for text in texts]
         self.learn_chunks({chunk for chunk in set().union(*filter(None, split)) if chunk not in self})
