@@ -191,6 +191,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
 def masked(docs: DataFrame) -> DataFrame:
     """The documents with each span of personal data replaced by its kind in angle brackets.
 
+    Spans that overlap, such as a card number within an address, are replaced as one, by the kind of the first.
     n_chars, where there is such a column, becomes the length of the new text.
     """
     names = [f"_{i}" for i in range(len(docs.columns))]
@@ -199,7 +200,8 @@ def masked(docs: DataFrame) -> DataFrame:
     rows = found_spans(rows, names)
     kinds = F.array(*[F.lit(f"<{kind}>") for kind in KINDS])
     text = F.col(names[at])
-    step = lambda done, s: F.struct(F.concat(done["text"], text.substr(done["at"] + 1, s["start"] - done["at"]), kinds[s["kind"]]).alias("text"), s["end"].alias("at"))
+    more = lambda done, s: F.concat(done["text"], text.substr(done["at"] + 1, s["start"] - done["at"]), kinds[s["kind"]])
+    step = lambda done, s: F.struct(F.when(s["start"] < done["at"], done["text"]).otherwise(more(done, s)).alias("text"), F.greatest(done["at"], s["end"]).alias("at"))
     whole = F.aggregate("spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("at")), step, lambda done: F.concat(done["text"], text.substr(done["at"] + 1, F.length(text))))
     clean = rows.withColumn(names[at], F.when(F.size("spans") > 0, whole).otherwise(text)).drop("spans").toDF(*docs.columns)
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean

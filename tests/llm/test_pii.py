@@ -55,3 +55,10 @@ def test_masked_documents(spark):
     assert texts[0] == "mail <email>, call <phone> now" and texts[5] is None and texts[6] == ""
     assert masked(docs.limit(0)).count() == 0
     assert luhn("4111111111111111") and not luhn("4111111111111112")
+
+
+def test_overlapping_spans_are_masked_whole(spark):
+    # Made-up addresses that hold an IP or a card number, and a card number that runs into an address.
+    texts = ["at 10.0.0.1@host.com now", "to a.4111111111111111.jane@host.com.", "4111 1111 1111 1111.jane@host.com and x@y.org"]
+    clean = {r.doc_id: r.text for r in masked(documents(spark, texts)).collect()}
+    assert clean == {0: "at <email> now", 1: "to <email>.", 2: "<card> and <email>"}
