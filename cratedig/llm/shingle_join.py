@@ -93,13 +93,29 @@ def folded(bits: list[bytes]) -> np.ndarray:
     return rows
 
 
-def close_pairs(ids, roots, sizes, bits, share: float, block: int = 512):
-    """Pairs of different components whose sizes and bit sketches allow the similarity."""
+def in_blocks(rows: DataFrame, most: int) -> DataFrame:
+    """Deal the documents of each key into blocks of about ``most``, so that many tasks compare a common part.
+
+    ``rows`` has key, doc_id and docs, the documents of the key. A document is in one block, ``own``,
+    and has a row for each pair of blocks (low, high) with that block: two documents of different
+    blocks meet once, those of one block in the pair of the block with itself.
+    """
+    blocks = F.ceil(F.col("docs") / most).cast("int")
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return rows.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("other", "docs")
+
+
+def close_pairs(ids, roots, sizes, bits, own, across: bool, share: float, block: int = 512):
+    """Pairs of different components whose sizes and bit sketches allow the similarity.
+
+    With ``across``, only pairs of documents from different blocks (``own``) are compared.
+    """
     rows, most = folded(bits).view(np.uint64), (1 - share) / (1 + share)
     for i in range(0, len(ids), block):
         for j in range(0, i + 1, block):
             a, b = slice(i, i + block), slice(j, j + block)
-            may = (roots[a][:, None] != roots[b]) & (np.minimum(sizes[a][:, None], sizes[b]) >= share * np.maximum(sizes[a][:, None], sizes[b]))
+            may = (roots[a][:, None] != roots[b]) & ((own[a][:, None] != own[b]) | (not across)) & (np.minimum(sizes[a][:, None], sizes[b]) >= share * np.maximum(sizes[a][:, None], sizes[b]))
             x, y = np.nonzero(may)
             for start in range(0, len(x), 1 << 16):
                 u, v = x[start : start + (1 << 16)] + i, y[start : start + (1 << 16)] + j
@@ -125,9 +141,9 @@ def near_groups(docs: DataFrame, percent: int = 80, n: int = 5) -> DataFrame:
                 keys, bits = sketch(grams, share) if len(grams) > 3 and doc_id is not None else (None, None)
                 total = np.bitwise_xor.reduce(grams, initial=np.uint64(0)), mix(grams).sum(dtype=np.uint64)
                 rows.append((doc_id, len(grams), *(int(h.astype(np.int64)) for h in total), None if keys is None else keys.view(np.int64), bits))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip([*zip(*rows, strict=True)] or [()] * 6, types, strict=True)], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip([*zip(*rows, strict=True)] or [()] * 6, types, strict=True)], names=sketch_names)
 
-    names = [x.split()[0] for x in SKETCH.split(", ")]
+    sketch_names = [x.split()[0] for x in SKETCH.split(", ")]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sets = written(texts.mapInArrow(sketched, SKETCH), "sketches")
@@ -172,34 +188,44 @@ def near_groups(docs: DataFrame, percent: int = 80, n: int = 5) -> DataFrame:
 
     rooted = shared.select("key", "doc_id").join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     rooted = written(rooted.select("key", "doc_id", F.coalesce("component_id", "doc_id").alias("root")), "rooted-parts")
-    mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    left = rooted.join(mixed, "key", "semi").join(heads.select("doc_id", "n_shingles", "bits"), "doc_id")
+    mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("docs")).where("low < high").select("key", "docs")
+    left = in_blocks(rooted.join(mixed, "key").join(heads.select("doc_id", "n_shingles", "bits"), "doc_id"), COMMON)
 
     def candidates(batches):
         held = None
 
-        def found(rows: pa.Table, last: bool):
-            """Pairs of all groups but the last, which may go on in the next batch."""
-            key = rows["key"].to_numpy()
-            ends = np.r_[np.flatnonzero(key[1:] != key[:-1]) + 1, [len(key)] * last].astype(int)
-            ids, roots, sizes, bits = (rows[c].to_numpy() for c in ("doc_id", "root", "n_shingles", "bits"))
-            pairs, start = [], 0
+        def found(rows: pa.Table, ends: np.ndarray):
+            """Pairs of the groups that end at ``ends``, in batches of bounded size."""
+            ids, roots, sizes, bits, own, low, high = (rows[c].to_numpy() for c in names)
+            pairs, start, size = [], 0, 0
             for end in ends:
                 group = slice(start, end)
-                pairs += close_pairs(ids[group], roots[group], sizes[group], bits[group], share)
+                for near in close_pairs(ids[group], roots[group], sizes[group], bits[group], own[group], low[start] != high[start], share):
+                    pairs.append(near)
+                    size += len(near[0])
+                    if size > 1 << 20:
+                        yield as_batch(pairs)
+                        pairs, size = [], 0
                 start = end
+            yield as_batch(pairs)
+
+        def as_batch(pairs: list) -> pa.RecordBatch:
             a, b = map(np.concatenate, zip(*pairs, strict=True)) if pairs else (np.empty(0, np.int64),) * 2
             once = np.unique(np.c_[a, b], axis=0)
-            return pa.RecordBatch.from_arrays([pa.array(once[:, 0]), pa.array(once[:, 1])], names=["a", "b"]), rows.slice(start)
+            return pa.RecordBatch.from_arrays([pa.array(once[:, 0]), pa.array(once[:, 1])], names=["a", "b"])
 
         for batch in batches:
             table = pa.Table.from_batches([batch])
-            pairs, held = found(pa.concat_tables([held, table]) if held else table, last=False)
-            yield pairs
+            table = pa.concat_tables([held, table]) if held else table
+            place = np.stack([table[c].to_numpy() for c in group_by])
+            ends = np.flatnonzero((place[:, 1:] != place[:, :-1]).any(axis=0)) + 1
+            yield from found(table, ends)
+            held = table.slice(ends[-1] if len(ends) else 0)  # the last group may go on in the next batch
         if held:
-            yield found(held, last=True)[0]
+            yield from found(held, np.array([len(held)]))
 
-    rows = left.select("key", "doc_id", "root", "n_shingles", "bits").repartition("key").sortWithinPartitions("key")
+    group_by, names = ["key", "low", "high"], ["doc_id", "root", "n_shingles", "bits", "own", "low", "high"]
+    rows = left.select("key", *names).repartition(*group_by).sortWithinPartitions(*group_by)
     more = written(rows.mapInArrow(candidates, "a long, b long").distinct(), "candidate-pairs")
     groups = connected_components(links.union(verified(more, held)).union(same))
     return (

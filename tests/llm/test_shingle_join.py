@@ -6,7 +6,7 @@ import random
 import re
 
 from cratedig.llm import shingle_join
-from cratedig.llm.shingle_join import near_groups, one_of_each_group
+from cratedig.llm.shingle_join import in_blocks, near_groups, one_of_each_group
 from tests.llm.texts import documents, made_up_texts
 
 
@@ -66,3 +66,14 @@ def test_odd_tables(spark):
     odd = spark.createDataFrame(rows, "doc_id long, text string, key string")
     assert sorted(r.component_id or 0 for r in near_groups(odd).collect()) == [0, 7, 7, 8]
     assert one_of_each_group(odd).count() == 4
+
+
+def test_documents_of_a_common_part_meet_once_in_small_blocks(spark):
+    rows = in_blocks(spark.sql("select 7L key, id doc_id, 300L docs from range(300) union all select 8L, id, 2L from range(2)"), 50).collect()
+    blocks, met = {}, []
+    for r in rows:
+        blocks.setdefault((r.key, r.low, r.high), []).append((r.doc_id, r.own))
+    for (key, low, high), docs in blocks.items():
+        met += [(key, a, b) for a, i in docs for b, j in docs if a < b and (i != j or low == high)]
+    assert len(met) == len({*met}) == 300 * 299 // 2 + 1
+    assert max(map(len, blocks.values())) < 150 and len(blocks) == 22
