@@ -15,8 +15,8 @@ size bands, each a factor of two wide; a document near a band's end also takes p
   most parts with, which joins groups of copies without their pairs. Documents that still share a
   part but no component are compared by a dense bit sketch: pairs whose sketches differ in more bits
   than similar sets may are dropped, all others are verified. No count is capped.
-- A part in very many documents, as from a common passage, is set aside where it is one of few such
-  parts of a document; the others find its partners.
+- A part in very many documents, as from a common passage, counts like any other: its documents are
+  dealt into blocks, and many tasks compare a pair of blocks each.
 
 Verification is exact on the n-gram sets. Texts with fewer words than n are one n-gram; texts without
 words, or null, link with nothing. Rows of equal doc_id count as one document.
@@ -34,8 +34,8 @@ from cratedig.llm.components import connected_components
 from cratedig.session import written
 
 KEYS = 48
-#: Documents that share a part before it counts as common, and the share of a document's parts that may be set aside.
-COMMON, ASIDE = 1000, 0.25
+#: Documents that share a part before it counts as common and is compared in blocks of about so many.
+COMMON = 1000
 ODD = (np.random.default_rng(11).integers(1, 1 << 62, KEYS, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
 SKETCH = "doc_id long, n_shingles long, h1 long, h2 long, keys array<long>, bits binary"
 
@@ -156,9 +156,6 @@ def near_groups(docs: DataFrame, percent: int = 80, n: int = 5) -> DataFrame:
     keys = heads.select("doc_id", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("docs"), F.min("doc_id").alias("first")).where("docs > 1")
     shared = written(keys.join(shared, "key"), "shared-parts")
-    common = shared.where(F.col("docs") > COMMON).groupBy("doc_id").agg(F.count(F.lit(1)).alias("common"))
-    few = common.join(heads.select("doc_id", F.size("keys").alias("parts")), "doc_id").where(F.col("common") <= ASIDE * F.col("parts"))
-    shared = shared.join(few.select("doc_id", F.lit(True).alias("few")), "doc_id", "left").where((F.col("docs") <= COMMON) | F.col("few").isNull())
 
     def verified(pairs: DataFrame, held: DataFrame) -> DataFrame:
         """The pairs (a, b) whose sets are similar; ``held`` has the texts."""

@@ -77,3 +77,18 @@ def test_documents_of_a_common_part_meet_once_in_small_blocks(spark):
         met += [(key, a, b) for a, i in docs for b, j in docs if a < b and (i != j or low == high)]
     assert len(met) == len({*met}) == 300 * 299 // 2 + 1
     assert max(map(len, blocks.values())) < 150 and len(blocks) == 22
+
+
+def test_a_shortened_copy_finds_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "COMMON", 20)  # so that all the copy shares with the group is common
+    texts = []
+    for seed in (8, 22):  # made-up texts: 30 near copies and a shortened one, at a similarity just over 0.8
+        draw = random.Random(seed)
+        base = [f"w{draw.randrange(10**6)}" for _ in range(1034)]
+        for _ in range(30):
+            copy = [*base]
+            copy[draw.randrange(840)] = "changed"
+            texts.append(" ".join(copy))
+        texts.append(" ".join(base[:842]))
+    got = {r.doc_id: r.component_id for r in near_groups(documents(spark, texts)).collect()}
+    assert got == {i: i // 31 * 31 for i in range(62)}
