@@ -5,9 +5,11 @@ anchors that rises in both is kept, and the gaps between them are aligned the sa
 repeat in the whole may be unique within a gap. Equal words next to an anchor are taken along. The
 coverage is the share of the template's words that are aligned.
 
-Templates are short and few, so they go to every task, and each text is aligned where it lies. A
-text is aligned with a template only if it has the template's rarest words in common with it, and
-only within reach of such words; a long text thus costs little more than reading it.
+The templates are the files in ``licenses``: full texts, named by their SPDX ids, and the notices by
+which texts state a license. They go to every task, and each text is aligned where it lies. A template
+has seed words, so many that no text without any of them reaches the coverage; only around these, and
+where enough of the template's words are near, is a text aligned. Words of the SPDX id that a template
+has, as in "MIT License", must be aligned. Of licenses found in one place the best match counts: most words aligned, fewest missing or between.
 
 Texts that are null or empty have no license.
 """
@@ -17,35 +19,66 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
+from math import ceil
+from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Notices by which a text states its license, and the permission paragraphs of short licenses.
-TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ],
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
-        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
-        "the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
-        "conditions: The above copyright notice and this permission notice shall be included in all copies or "
-        "substantial portions of the Software.",
-    ],
-}
 WORD = re.compile(r"\w+")
+FOLDER = Path(__file__).parent / "licenses"
 FOUND = "array<struct<license:string,coverage:double,start:int,end:int>>"
 
 
+def read_templates(folder: Path = FOLDER) -> dict[str, list[str]]:
+    """The templates of each license: its notices, a line each in notices.txt, then its full text."""
+    found = {}
+    for line in (folder / "notices.txt").read_text(encoding="utf-8").splitlines():
+        name, _, notice = line.partition(": ")
+        found.setdefault(name, []).append(notice)
+    for path in sorted(folder.glob("*.txt")):
+        if path.stem != "notices":
+            found.setdefault(path.stem, []).append(path.read_text(encoding="utf-8"))
+    return found
+
+
+TEMPLATES = read_templates()
+
+
+class Template(NamedTuple):
+    """A template's license, words, number of each word, words to be aligned, seeds, and how many words may be missing."""
+
+    license: str
+    words: list[str]
+    counts: Counter
+    named: set[str]
+    seeds: set[str]
+    spare: int
+
+
+def prepared(templates: dict[str, list[str]], least: float) -> list[Template]:
+    """Templates with their seeds: a word of the license's name, or the rarest words that can't all be missing."""
+    found = []
+    for name, texts in templates.items():
+        for text in texts:
+            words = WORD.findall(text.lower())
+            counts, spare = Counter(words), len(words) - ceil(least * len(words) - 1e-9)
+            named = {w for w in WORD.findall(name.lower()) if w in counts}
+            seeds, total = {w for w in named if w.isalpha()}, 0
+            if seeds:
+                seeds = {max(sorted(seeds), key=len)}
+            else:
+                for word in sorted(counts, key=lambda w: (counts[w], -len(w), w)):
+                    if total > spare:
+                        break
+                    seeds.add(word)
+                    total += counts[word]
+            found.append(Template(name, words, counts, named, seeds, spare))
+    return found
+
+
 def rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest series of pairs, sorted by their first number, in which the second rises too."""
     tops, ends, back = [], [], []
@@ -81,39 +114,79 @@ def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def licenses_of(text: str, least: float) -> list[tuple[str, float, int, int]]:
-    """(license, coverage, start, end) of each template found in a text, best for each license.
+def places_of(words: list[str], template: Template) -> list[tuple[int, int, int]]:
+    """(first word, end, aligned words) of each place where a text has the template.
 
-    Around each place of the template's longest word a window of twice the template's length is
-    aligned, so a template is found wherever it stands and however often.
+    Windows of twice the template's length to both sides of a seed are aligned. Where a window has
+    the words but not in one series, as when a notice stands there twice, it is cut to where the
+    template would lie around the seed, and between the seed's neighbours of the same word.
     """
-    lower, best = text.lower(), {}
-    for name, templates in TEMPLATES.items():
-        for template in templates:
-            words = WORD.findall(template.lower())
-            rare = max(words, key=len)
-            reach, done = 2 * len(template), 0
-            for hit in re.finditer(rf"\b{rare}\b", lower):
-                if hit.start() < done:
-                    continue
-                start = max(0, hit.start() - reach)
-                window = [*WORD.finditer(lower, start, min(len(lower), hit.end() + reach))]
-                pairs = align([m[0] for m in window], words)
-                coverage = len(pairs) / len(words)
-                if coverage >= least:
-                    done = window[pairs[-1][0]].end()
-                    if coverage > best.get(name, (0.0,))[0]:
-                        best[name] = coverage, window[pairs[0][0]].start(), done
+    n, found, done, last, near = len(template.words), [], 0, None, False
+    hits = [i for i, w in enumerate(words) if w in template.seeds]
+    before, after, seen = {}, {}, {}
+    for i in hits:
+        before[i] = seen.get(words[i], -1)
+        after[before[i]] = i
+        seen[words[i]] = i
+
+    def aligned(start: int, end: int) -> bool:
+        nonlocal done
+        pairs = align(words[start:end], template.words)
+        if len(pairs) < n - template.spare or not template.named <= {template.words[j] for _, j in pairs}:
+            return False
+        done = start + pairs[-1][0] + 1
+        found.append((start + pairs[0][0], done, len(pairs)))
+        return True
+
+    for hit in hits:
+        if hit < done:
+            continue
+        if last is None or last < done or hit - last >= max(1, n // 4):
+            last, start, end = hit, max(done, hit - 2 * n), hit + 2 * n
+            near = (template.counts - Counter(words[start:end])).total() <= template.spare
+            if near and aligned(start, end):
+                continue
+        if near:
+            once = template.counts[words[hit]] == 1
+            for at in [j for j, w in enumerate(template.words) if w == words[hit]]:
+                start, end = max(done, hit - at - n // 4 - 1), hit - at + n + n // 4 + 1
+                if once:
+                    start, end = max(start, before[hit] + 1), min(end, after.get(hit, end))
+                if aligned(start, end):
+                    break
+    return found
+
+
+def licenses_of(text: str, templates: list[Template]) -> list[tuple[str, float, int, int]]:
+    """(license, coverage, start, end) of each license found in a text, best for each license."""
+    present = {*WORD.findall(text.lower())}
+    may = [t for t in templates if not t.seeds.isdisjoint(present) and t.named <= present]
+    may = [t for t in may if sum(n for w, n in t.counts.items() if w not in present) <= t.spare]
+    if not may:
+        return []
+    places = [*WORD.finditer(text)]
+    words = [m[0].lower() for m in places]
+    found = [(3 * n - len(t.words) - (end - start), n / len(t.words), t.license, start, end) for t in may for start, end, n in places_of(words, t)]
+    kept, best = [], {}
+    for _, coverage, name, start, end in sorted(found, key=lambda x: (-x[0], *x[1:])):
+        if all(name == other or 2 * (min(end, b) - max(start, a)) <= min(end - start, b - a) for other, a, b in kept):
+            kept.append((name, start, end))
+            if coverage > best.get(name, (0.0,))[0]:
+                best[name] = coverage, places[start].start(), places[end - 1].end()
     return [(name, *best[name]) for name in sorted(best)]
 
 
-def scan_licenses(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """doc_id and ``licenses`` of each document: name, coverage and place (code points) in the text."""
+def scan_licenses(docs: DataFrame, least: float = 0.8, templates: dict[str, list[str]] | None = None) -> DataFrame:
+    """doc_id and ``licenses`` of each document: name, coverage and place (code points) in the text.
+
+    ``templates`` has the texts to look for by license, by default those of this package.
+    """
+    ready = docs.sparkSession.sparkContext.broadcast(prepared(TEMPLATES if templates is None else templates, least))
 
     def scanned(batches):
         kind = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
-            found = [[dict(zip(("license", "coverage", "start", "end"), x, strict=True)) for x in licenses_of(t.as_py() or "", least)] for t in batch.column(1)]
+            found = [[dict(zip(("license", "coverage", "start", "end"), x, strict=True)) for x in licenses_of(t.as_py() or "", ready.value)] for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], names=["doc_id", "licenses"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(scanned, f"doc_id long, licenses {FOUND}")

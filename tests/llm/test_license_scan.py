@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from cratedig.llm.license_scan import TEMPLATES, align, rising, scan_licenses
+from cratedig.llm.license_scan import TEMPLATES, align, licenses_of, prepared, rising, scan_licenses
 from tests.llm.texts import documents, made_up_texts
 
 
@@ -30,3 +30,16 @@ def test_alignment_rises_and_matches():
         assert all(i < k and j < m for (i, j), (k, m) in zip(pairs, pairs[1:]))
         assert align(a, a) == [(i, i) for i in range(len(a))]
     assert rising([(0, 3), (1, 1), (2, 2), (3, 0), (4, 5)]) == [(1, 1), (2, 2), (4, 5)]
+
+
+def names(text: str) -> list[str]:
+    return [x[0] for x in licenses_of(text, prepared(TEMPLATES, 0.8))]
+
+
+def test_changed_longest_word_and_doubled_notices():
+    assert names("It is distributed under the MIT License since then.") == ["MIT"]
+    assert names(TEMPLATES["MIT"][1].replace("sublicense", "sub1icense").replace("documentation", "d0cumentation")) == ["MIT"]
+    filler = "some other words that stand here " * 5
+    for notice in ("Released under the MIT License. ", TEMPLATES["GPL-3.0"][1] + " "):
+        for times in (2, 3):
+            assert len(names(filler + notice * times + filler)) == 1, (notice, times)
