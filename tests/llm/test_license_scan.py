@@ -36,6 +36,19 @@ def names(text: str) -> list[str]:
     return [x[0] for x in licenses_of(text, prepared(TEMPLATES, 0.8))]
 
 
+def test_full_texts_and_notices_of_common_licenses():
+    for license, templates in TEMPLATES.items():
+        for template in templates:
+            assert license in names(f"Some words first. {template} And more."), template
+    assert {"BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "LGPL-3.0", "AGPL-3.0", "Unlicense", "CC-BY-4.0"} <= {*TEMPLATES}
+    assert names("Released under the Sample License.") == [] and names("Licensed under CC BY-NC-SA 4.0.") == ["CC-BY-NC-SA-4.0"]
+
+
+def test_own_templates(spark):
+    rows = scan_licenses(documents(spark, ["x Free for all readers of this page."]), templates={"Own": ["free for all readers"]}).collect()
+    assert [(x.license, x.coverage) for x in rows[0].licenses] == [("Own", 1.0)]
+
+
 def test_changed_longest_word_and_doubled_notices():
     assert names("It is distributed under the MIT License since then.") == ["MIT"]
     assert names(TEMPLATES["MIT"][1].replace("sublicense", "sub1icense").replace("documentation", "d0cumentation")) == ["MIT"]
