@@ -5,10 +5,11 @@ stands on, then stays or moves on by one, as a random bit for this step and char
 texts share the bits. After an edit two walks soon fall into step again, so texts a few edits
 apart give sequences that differ in few places: edit distance becomes Hamming distance.
 
-A walk starts anew every ``SEGMENT`` characters, so the segments of many texts are walked side by
-side and a very long text takes no longer for each character. A fingerprint keeps a byte for each
-of ``SLOTS`` random places of the sequence. Places are drawn by lowest random priority, so texts
-of somewhat different length still look at the same ones. The likeness of two fingerprints is
+A walk starts anew where a hash of the next characters says so, and after ``SEGMENT`` characters at the
+latest. An insertion thus changes the segment that it is in, and the others stay as they are, wherever
+they move. Segments of many texts are walked side by side. A fingerprint keeps a byte for each of
+``SLOTS`` random places. The segment of a place is drawn by the characters at its start, in proportion
+to its length, so texts that share segments look at the same ones. The likeness of two fingerprints is
 their share of equal bytes; ``near_pairs`` finds likely pairs by bands of slots and verifies them.
 
 A null text counts as an empty one; all empty texts share one fingerprint of zeros.
@@ -27,7 +28,9 @@ from pyspark.sql import functions as F
 
 from cratedig.session import written
 
-SEGMENT = 256
+SEGMENT = 128
+NEARBY, RARITY, APART = 8, 64, 16  # characters hashed for a cut, one in how many cuts, and least distance of cuts
+GATHERED = 1 << 22  # characters worked on at once, or one longer text
 STEPS = 2 * SEGMENT  # a walk gets through a segment in about so many
 SLOTS = 128
 ROWS = 1 << 14  # segments walked at once
@@ -37,6 +40,9 @@ MOVES = _random.integers(0, 2, (STEPS, 256), dtype=np.int64)
 MOVES[:, 0] = 0
 
 
+SALTS = _random.integers(1, 1 << 32, SLOTS, dtype=np.uint32)
+
+
 def _places() -> list[np.ndarray]:
     """For each slot the places that have the lowest priority of all up to them, in ascending order.
 
@@ -45,7 +51,7 @@ def _places() -> list[np.ndarray]:
     slots = []
     for _ in range(SLOTS):
         found, at = [0], 1
-        while at < 1 << 48:
+        while at < STEPS:
             at = int(at / (1 - _random.random())) + 1
             found.append(at - 1)
         slots.append(np.array(found))
@@ -61,52 +67,91 @@ def classes(text: str) -> np.ndarray:
     return np.maximum((points * np.uint32(2654435761)) >> np.uint32(24), 1).astype(np.uint8)
 
 
-def fingerprints(pairs: list[tuple[str, int, str]]) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of texts and of their edited versions.
+def spread(h: np.ndarray) -> np.ndarray:
+    """Spread the bits of 32-bit numbers."""
+    h = (h ^ (h >> np.uint32(16))) * np.uint32(2246822519)
+    h = (h ^ (h >> np.uint32(13))) * np.uint32(3266489917)
+    return h ^ (h >> np.uint32(16))
 
-    A pair is a text, how many of its first characters stay, and what follows them in the edited
-    text. Segments before the edit are walked once for both.
+
+def segments(flat: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, lengths and start hashes of the segments of texts that lie from ``first`` to ``last`` in ``flat``.
+
+    At least ``NEARBY`` zeros follow each text. Of cuts close together, as in repeated characters, the first counts.
     """
-    parts, row_of, where, rows = [], [], [], 0
-    for text, stay, rest in pairs:
-        codes, shared = classes(text), stay // SEGMENT
-        changed = classes(text[shared * SEGMENT : stay] + rest)
-        row_of.append((rows, rows, 0))
-        parts.append(codes)
-        first = rows
-        rows += -(-len(codes) // SEGMENT)
-        row_of.append((first, rows, shared))
-        parts.append(changed)
-        rows += -(-len(changed) // SEGMENT)
-        where += [len(codes), shared * SEGMENT + len(changed)]
-    grid = np.zeros((rows, SEGMENT + 1), np.uint8)
-    at = 0
-    for codes in parts:
-        full = len(codes) // SEGMENT
-        grid[at : at + full, :SEGMENT] = codes[: full * SEGMENT].reshape(full, SEGMENT)
-        at += full
-        if left := len(codes) % SEGMENT:
-            grid[at, :left] = codes[full * SEGMENT :]
-            at += 1
-    length = np.array(where, dtype=np.int64)
-    place = np.stack([p[np.searchsorted(p, np.maximum(2 * length, 1)) - 1] for p in PLACES], axis=1)
-    segment, step = place // STEPS, np.minimum(place % STEPS, STEPS - 4)
-    shared_row, own_row, shared = (np.array(x)[:, None] for x in zip(*row_of, strict=True))
-    row = np.where(segment < shared, shared_row + segment, own_row + segment - shared)
-    row[length == 0] = -1
-    out = np.zeros(row.size, np.uint8)
-    order = np.argsort(row, axis=None, kind="stable")
-    row, step = row.ravel()[order], step.ravel()[order]
-    for start in range(0, rows, ROWS):
-        walked = walk(grid[start : start + ROWS])
+    near = np.zeros(len(flat), np.uint32)
+    for k in range(NEARBY):
+        near *= np.uint32(16777619)
+        near[: len(flat) - k] += flat[k:]
+    near = spread(near)
+    cut = (near < (1 << 32) // RARITY) & (flat > 0)
+    so_far = np.r_[np.zeros(APART + 1, np.int32), np.cumsum(cut, dtype=np.int32)]
+    cut &= so_far[APART : APART + len(flat)] == so_far[: len(flat)]
+    cut[first] = cut[last] = True
+    at = np.flatnonzero(cut)
+    gaps = np.diff(np.r_[at, len(flat)])
+    pieces = -(-gaps // SEGMENT)
+    within = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    starts = np.repeat(at, pieces) + SEGMENT * within
+    lengths = np.minimum(np.repeat(gaps, pieces) - SEGMENT * within, SEGMENT)
+    real = flat[starts] > 0
+    return starts[real], lengths[real], near[starts[real]]
+
+
+def fingerprints_of(texts: list[np.ndarray]) -> np.ndarray:
+    """Fingerprints of texts given as character classes, a row each."""
+    out = np.zeros((len(texts), SLOTS), np.uint8)
+    flat = np.concatenate([x for codes in texts for x in (codes, np.zeros(SEGMENT, np.uint8))])
+    sizes = np.array([len(codes) for codes in texts])
+    first = np.cumsum(sizes + SEGMENT) - sizes - SEGMENT
+    starts, lengths, near = segments(flat, first, first + sizes)
+    if not len(starts):
+        return out
+    full = np.flatnonzero(sizes)
+    begins, number = np.searchsorted(starts, first[full]), np.arange(len(starts))
+    chosen, step = np.empty((SLOTS, len(full)), np.int64), np.empty((SLOTS, len(full)), np.int64)
+    for slot in range(SLOTS):
+        drawn = (spread(near ^ SALTS[slot]).astype(np.float32) + 1) / np.float32(2**32 + 2**10)
+        late = (-np.log(drawn) / lengths.astype(np.float32)).astype(np.float32)
+        late = np.maximum(late, 0).view(np.int32).astype(np.int64) << 32 | number
+        chosen[slot] = np.minimum.reduceat(late, begins) & 0xFFFFFFFF
+        step[slot] = PLACES[slot][np.searchsorted(PLACES[slot], 2 * lengths[chosen[slot]]) - 1]
+    rows, row = np.unique(chosen.ravel(), return_inverse=True)
+    step, found = np.minimum(step.ravel(), STEPS - 4), np.empty(chosen.size, np.uint8)
+    order = np.argsort(row, kind="stable")
+    row, step = row[order], step[order]
+    for start in range(0, len(rows), ROWS):
+        part = rows[start : start + ROWS]
+        grid = flat[starts[part][:, None] + np.arange(SEGMENT + 1)]
+        grid[np.arange(SEGMENT + 1) >= lengths[part][:, None]] = 0
+        walked = walk(grid)
         lo, hi = np.searchsorted(row, [start, start + ROWS])
         r, s = row[lo:hi] - start, step[lo:hi]
         mixed = np.zeros(hi - lo, np.uint32)
         for k in range(4):  # four steps in a row seldom agree by chance
             mixed = (mixed ^ walked[s + k, r]) * np.uint32(16777619) + np.uint32(2166136261)
         mixed = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(2246822519)
-        out[order[lo:hi]] = (mixed >> np.uint32(24)).astype(np.uint8)
-    out = out.reshape(-1, SLOTS)
+        found[order[lo:hi]] = (mixed >> np.uint32(24)).astype(np.uint8)
+    out[full] = found.reshape(SLOTS, -1).T
+    return out
+
+
+def fingerprints(pairs: list[tuple[str, int, str]]) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of texts and of their edited versions.
+
+    A pair is a text, how many of its first characters stay, and what follows them in the edited text.
+    """
+    done, held, size = [np.zeros((0, SLOTS), np.uint8)], [], 0
+    for text, stay, rest in pairs:
+        codes = classes(text)
+        held += [codes, np.concatenate([codes[:stay], classes(rest)])]
+        size += len(held[-2]) + len(held[-1])
+        if size >= GATHERED:
+            done.append(fingerprints_of(held))
+            held, size = [], 0
+    if held:
+        done.append(fingerprints_of(held))
+    out = np.concatenate(done)
     return out[::2], out[1::2]
 
 

@@ -39,5 +39,14 @@ def test_a_few_edits_keep_a_fingerprint_near():
     assert (a[0] == b[0]).mean() > 0.75 and (a[1] == b[1]).mean() < 0.1
 
 
+def test_an_added_title_keeps_a_fingerprint_near():
+    draw = random.Random(5)
+    text = "".join(draw.choices("abcdefghij klmn", k=12000))
+    for added in (1, 5, 20, 50, 300):
+        title = "".join(draw.choices("opqrstuv", k=added))
+        a, b = fingerprints([(text, 0, title + text), (text, 6000, title + text[6000:])])
+        assert (a[0] == b[0]).mean() > 0.85 and (a[1] == b[1]).mean() > 0.85
+
+
 def test_empty_table(spark):
     assert edited_likeness(documents(spark, []).limit(0)).count() == 0
