@@ -35,8 +35,8 @@ from cratedig.session import scratch_path
 TOKENIZER = "word_bpe_49k.json"
 END = 1
 BLOCK = 1 << 20
-#: Passes over a block; a pair must occur ``LEAST`` times; new symbols of a pass at most.
-PASSES, LEAST, RULES = 4, 12, 1 << 15
+#: A pair must occur ``LEAST`` times; new symbols of a pass over a block at most.
+LEAST, RULES = 12, 1 << 15
 BASE = 1 << 17  # the first new symbol
 REMEMBERED = 900_000
 STORE = "shard int, block int, doc_ids array<long>, lengths array<long>, left binary, right binary, spans binary, symbols binary"
@@ -105,7 +105,7 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     """Left parts, right parts and spans of the rules, and the symbols that stand for ``ids``."""
     seq, left, right, spans = ids.astype(np.int64), [], [], np.empty(0, np.int64)
     size = lambda s: np.where(s < BASE, 1, spans[np.maximum(s - BASE, 0)]) if len(spans) else np.ones(len(s), np.int64)
-    for _ in range(PASSES):
+    while True:  # until no pair is frequent
         pairs = seq[:-1] << 32 | seq[1:]
         slots = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
         at = np.flatnonzero(np.bincount(slots.astype(np.int64), minlength=1 << 20)[slots] >= LEAST)  # the others are too rare for sure

@@ -36,3 +36,12 @@ def test_compressed_ids_come_back():
             a, b = sorted(draw.choices(range(len(ids) + 1), k=2))
             assert (token_store.decode_range(block, a, b) == ids[a:b]).all()
     assert len(symbols) < len(ids) / 3
+
+
+def test_long_repeated_passages_are_compressed_whole():
+    draw = random.Random(9)
+    passage = [draw.randrange(40_000) for _ in range(300)]
+    ids = np.array([i for k in range(50) for i in [*passage, 50_000 + k]], np.uint32)
+    left, right, spans, symbols = token_store.compress(ids)
+    assert (token_store.expand(left, right, symbols) == ids).all()
+    assert len(symbols) == 100 and spans.max() == 300  # a symbol for the passage, and what is between
