@@ -8,7 +8,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cratedig.llm import byte_bpe, embedding_dedup, fingerprints, license_scan, mixing, pii, shingle_join, token_counts, token_store, toxicity
+from cratedig.llm import (
+    byte_bpe,
+    distinct_word_bpe,
+    embedding_dedup,
+    fill_in_middle,
+    fingerprints,
+    license_scan,
+    mixing,
+    pii,
+    shingle_join,
+    token_counts,
+    token_store,
+    toxicity,
+)
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -63,3 +76,13 @@ def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Spans of personal data in each document."""
     return pii.personal_data(documents(spark, root))
+
+
+def fill_in_middle_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Forms and cuts of the documents as fill-in-middle examples, with digests of the texts."""
+    return fill_in_middle.example_digests(documents(spark, root))
+
+
+def distinct_word_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of each document's token ids, found word by word, and of the text decoded from them."""
+    return distinct_word_bpe.round_trip_digests(documents(spark, root))
