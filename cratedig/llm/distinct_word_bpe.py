@@ -4,18 +4,18 @@ No token reaches over the border of two words, so a word has the same ids wherev
 
 1. Documents are split into words. Each chunk of documents is stored as a list of its distinct
    words and, for every word of a text, its number in that list.
-2. The distinct words of all chunks are encoded, each one once.
-3. Their ids are joined back to the chunks, in the order of each chunk's list, and a text's ids are
-   picked by its words' numbers.
+2. The lists' words are brought together by word, and each distinct word is encoded once.
+3. Its ids go back to the chunks that have it, into the word's position in each chunk's list, and a
+   text's ids are picked by its words' numbers.
 
 Decoding joins ids to a table of the vocabulary's pieces, which has a row for each id and so fits
 into every task.
 
 What is shuffled is a row per distinct word of a chunk, not per word, and the numbers of the words.
-A very common word is one row a chunk. Memory grows with a chunk of ``CHUNK`` words or one longer
-document. A null text counts as an empty one and has no ids. Special strings within a text get their
-special ids, as is the library's default. Rows with equal or null doc_id are kept apart; other
-columns are not looked at.
+A very common word is one row a chunk. Memory grows with a chunk of ``WORDS`` words, ``DISTINCT`` of
+them distinct, or one longer document. A null text counts as an empty one and has no ids. Special
+strings within a text get their special ids, as is the library's default. Rows with equal or null
+doc_id are kept apart; other columns are not looked at.
 """
 
 from __future__ import annotations
@@ -41,7 +41,8 @@ from cratedig.session import written
 TOKENIZER = "byte_bpe_50k.json"
 #: The words of a byte-level vocabulary, as its authors published the pattern.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK = 1 << 18  # words, or one longer document
+#: A chunk ends with the document that brings it to so many words, or distinct ones.
+WORDS, DISTINCT = 1 << 22, 60_000
 STRETCH = 1 << 20  # characters of a text that are split at once
 
 
@@ -120,7 +121,7 @@ def numbered_words(docs: DataFrame, tokenizer: bytes) -> DataFrame:
 
         def row() -> pa.RecordBatch:
             numbers = np.concatenate(texts).astype(np.min_scalar_type(len(number)))
-            values = [chunk, [*number], doc_ids, [*map(len, texts)], numbers.itemsize, numbers.tobytes()]
+            values = [chunk, [*number], doc_ids, [*map(len, texts)], numbers.itemsize, pa.compress(numbers.tobytes(), "zstd", asbytes=True)]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types.values(), strict=True)], names=[*types])
 
         for batch in batches:
@@ -128,7 +129,7 @@ def numbered_words(docs: DataFrame, tokenizer: bytes) -> DataFrame:
                 doc_ids.append(doc_id.as_py())
                 texts.append(np.fromiter(map(number.__getitem__, split(text.as_py())), np.uint32))
                 size += len(texts[-1]) + 1
-                if size >= CHUNK:
+                if size >= WORDS or len(number) >= DISTINCT:
                     yield row()
                     chunk += 1
                     number, doc_ids, texts, size = defaultdict(count().__next__), [], [], 0
@@ -140,32 +141,37 @@ def numbered_words(docs: DataFrame, tokenizer: bytes) -> DataFrame:
 
 
 def encoded_words(words: DataFrame, tokenizer: bytes, at_once: int = 4096) -> DataFrame:
-    """word and ids of each distinct word."""
+    """chunk, at and ids of each row of ``words``; rows of one word meet in a task, which encodes it once."""
     shared = words.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encoded(batches):
-        ids = words_of(shared.value).ids
+        encode, last = words_of(shared.value).ids, (None, None)
         for batch in batches:
             for start in range(0, len(batch), at_once):
-                part = batch.column(0).slice(start, at_once)
-                yield pa.RecordBatch.from_arrays([part, pa.array(ids(part.to_pylist()), pa.list_(pa.int32()))], names=["word", "ids"])
+                part = batch.slice(start, at_once)
+                column = part.column(2).dictionary_encode()  # sorted, so only the first word may be known
+                distinct = column.dictionary.to_pylist()
+                known = distinct[0] == last[0]
+                ids = [last[1]] * known + encode(distinct[known:])
+                last = distinct[-1], ids[-1]
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(ids, pa.list_(pa.int32())).take(column.indices)], names=["chunk", "at", "ids"])
 
-    return words.select("word").distinct().mapInArrow(encoded, "word string, ids array<int>")
+    return words.repartition("word").sortWithinPartitions("word").mapInArrow(encoded, "chunk long, at int, ids array<int>")
 
 
 def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     """doc_id and ids of each document."""
     tokenizer = tokenizer_file(path)
     chunks = written(numbered_words(docs, tokenizer), "numbered-words")
-    words = chunks.select("chunk", F.posexplode("words").alias("at", "word"))
-    found = words.join(encoded_words(words, tokenizer), "word").groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("at", "ids")))["ids"].alias("ids"))
+    words = encoded_words(chunks.select("chunk", F.posexplode("words").alias("at", "word")), tokenizer)
+    found = words.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("at", "ids")))["ids"].alias("ids"))
 
     def picked(batches):
         for batch in batches:
             for i in range(len(batch)):
                 doc_ids, sizes, width, numbers, ids = (batch.column(name)[i] for name in ("doc_ids", "sizes", "width", "numbers", "ids"))
-                numbers = np.frombuffer(numbers.as_py(), f"u{width.as_py()}")
                 ends = np.cumsum(np.r_[0, np.asarray(sizes.values)])
+                numbers = np.frombuffer(pa.decompress(numbers.as_py(), int(ends[-1]) * width.as_py(), "zstd"), f"u{width.as_py()}")
                 if len(numbers):
                     lists = ids.values
                     starts, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
