@@ -12,8 +12,8 @@ Decoding joins ids to a table of the vocabulary's pieces, which has a row for ea
 into every task.
 
 What is shuffled is a row per distinct word of a chunk, not per word, and the numbers of the words.
-A very common word is one row a chunk. Memory grows with a chunk of ``WORDS`` words, ``DISTINCT`` of
-them distinct, or one longer document. A null text counts as an empty one and has no ids. Special
+A very common word is one row a chunk. Memory grows with a chunk of ``WORDS`` words or one longer
+document. A null text counts as an empty one and has no ids. Special
 strings within a text get their special ids, as is the library's default. Rows with equal or null
 doc_id are kept apart; other columns are not looked at.
 """
@@ -41,8 +41,8 @@ from cratedig.session import written
 TOKENIZER = "byte_bpe_50k.json"
 #: The words of a byte-level vocabulary, as its authors published the pattern.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A chunk ends with the document that brings it to so many words, or distinct ones.
-WORDS, DISTINCT = 1 << 22, 60_000
+#: A chunk ends with the document that brings it to so many words.
+WORDS = 1 << 22
 STRETCH = 1 << 20  # characters of a text that are split at once
 
 
@@ -129,7 +129,7 @@ def numbered_words(docs: DataFrame, tokenizer: bytes) -> DataFrame:
                 doc_ids.append(doc_id.as_py())
                 texts.append(np.fromiter(map(number.__getitem__, split(text.as_py())), np.uint32))
                 size += len(texts[-1]) + 1
-                if size >= WORDS or len(number) >= DISTINCT:
+                if size >= WORDS:
                     yield row()
                     chunk += 1
                     number, doc_ids, texts, size = defaultdict(count().__next__), [], [], 0

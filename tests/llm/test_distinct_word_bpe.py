@@ -23,7 +23,7 @@ def library():
 
 
 def test_ids_and_texts_match_the_library(spark, library, monkeypatch):
-    monkeypatch.setattr(distinct_word_bpe, "DISTINCT", 200)
+    monkeypatch.setattr(distinct_word_bpe, "WORDS", 2000)
     monkeypatch.setattr(distinct_word_bpe, "STRETCH", 50)  # so that these texts are cut as well
     texts = made_up_texts(300) + TEXTS
     texts += texts[-5:]
