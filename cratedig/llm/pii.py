@@ -9,11 +9,12 @@ Whether a proposed span is personal data is learned by weak supervision. Labeler
 not at all: a regex labeler on the span's form, gazetteers of mail domains, card prefixes and private
 networks, and context labelers on the words around it. Nobody tells which votes are right;
 expectation-maximisation estimates from all spans how reliable each labeler is and how likely each
-pattern of votes is a hit. On these likelihoods a logistic classifier is trained with features of
-the span, which the labelers don't use. Proposed spans that it accepts are added.
+pattern of votes is a hit. On these likelihoods a logistic classifier is trained with the votes and
+further features of the span. Proposed spans that it accepts are added.
 
 One task reads a text once and keeps only its spans. The corpus counts in full for both fits, as
-sums over the few distinct patterns of votes and features. A null text counts as an empty one.
+sums over the few distinct patterns of votes and features. A null text counts as an empty one, and
+repeated rows are each searched. Time and memory grow with a text's length and no faster.
 """
 
 from __future__ import annotations
@@ -29,9 +30,11 @@ from pyspark.sql import functions as F
 from cratedig.session import written
 
 KINDS = ("email", "ip", "card", "phone")
+#: The first two also take a run of characters that no address follows, so that it is not tried again from
+#: each of its characters; a match without the group is none.
 BASE = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"),
+    "email": re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?"),
+    "ip": re.compile(r"[0-9]++(\.[0-9]+\.[0-9]+\.[0-9]+)?"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -41,7 +44,7 @@ PROPOSED = {
     "phone": re.compile(r"\(?\b[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}\b"),
 }
 #: What must be in a text for a pattern to be worth trying.
-NEEDED = {"email": "@", "phone": "+"}
+NEEDED = {"email": "@", "ip": ".", "phone": "+"}
 MAIL_ENDS = {"com", "org", "net", "edu", "gov", "de", "fr", "es", "uk", "io"}
 CARD_STARTS = ("4", "51", "52", "53", "54", "55", "34", "37", "6011", "65")
 PRIVATE = ("10.", "127.", "192.168.", "0.")
@@ -63,7 +66,7 @@ def sound(kind: str, found: str) -> bool:
     if kind == "email":
         return True
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in (x.lstrip("0") for x in found.split(".")))
     digits = DIGITS.sub("", found)
     return 9 <= len(digits) <= 15 if kind == "phone" else 12 <= len(digits) <= 19 and luhn(digits)
 
@@ -75,7 +78,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
         for k, kind in enumerate(KINDS)
         if NEEDED.get(kind, "") in text
         for m in BASE[kind].finditer(text)
-        if sound(kind, m[0])
+        if (not m.re.groups or m[1]) and sound(kind, m[0])
     ]
     return sorted(found)
 
@@ -101,12 +104,16 @@ def spans_of(text: str) -> list[dict]:
     """Base spans and proposed ones that overlap none of them, with votes and features."""
     base = base_spans(text)
     found = [(start, k, end, True) for start, k, end in base]
+    taken = bytearray(len(text))  # characters in a span
+    for start, _, end in base:
+        taken[start:end] = b"x" * (end - start)
     for kind, pattern in PROPOSED.items():
         if kind == "email" and "dot" not in text:
             continue
         for m in pattern.finditer(text):
-            if all(m.end() <= start or m.start() >= end for start, _, end, _ in found):
+            if taken.find(b"x", *m.span()) < 0:
                 found.append((m.start(), KINDS.index(kind), m.end(), False))
+                taken[m.start() : m.end()] = b"x" * len(m[0])
     rows = []
     for start, k, end, is_base in sorted(found):
         votes, features = vote(KINDS[k], text, start, end)
