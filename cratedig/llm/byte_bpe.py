@@ -27,6 +27,7 @@ import regex
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: The pre-tokens of the vocabulary, as its authors published the pattern.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -161,16 +162,27 @@ def codec(ranks: bytes) -> ByteBpe:
     return ByteBpe({base64.b64decode(word): int(rank) for word, rank in map(bytes.split, ranks.splitlines())})
 
 
-def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """The documents with their token ids in column ``ids`` instead of the text."""
+def encode_documents(docs: DataFrame, path: str | None = None, at_once: int = 64) -> DataFrame:
+    """The documents with their token ids in column ``ids`` instead of the text; all other columns stay.
+
+    A column that is already called ``ids`` becomes ``ids_before``. Few documents are held at a time.
+    """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(path or ranks_path()))
+    at = docs.columns.index("text")
+    places = docs.toDF(*[f"_{i}" for i in range(len(docs.columns))])  # names may clash, places don't
+    schema = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())) if i == at else field for i, field in enumerate(places.schema)])
 
-    @F.pandas_udf("array<int>")
-    def ids(texts):
+    def encoded(batches):
         bpe = codec(ranks.value)
-        return texts.map(lambda text: np.fromiter(chain.from_iterable(bpe.encode(text)), np.int32))
-
-    return docs.withColumn("text", ids("text")).withColumnRenamed("text", "ids")
+        for batch in batches:
+            for start in range(0, len(batch), at_once):
+                part = batch.slice(start, at_once)
+                ids = [np.fromiter(chain.from_iterable(bpe.encode(text.as_py())), np.int32) for text in part.column(at)]
+                lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), np.concatenate(ids))
+                yield pa.RecordBatch.from_arrays([lists if i == at else column for i, column in enumerate(part.columns)], names=schema.names)
+
+    names = ["ids" if i == at else "ids_before" if name == "ids" else name for i, name in enumerate(docs.columns)]
+    return places.mapInArrow(encoded, schema).toDF(*names)
 
 
 def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:

@@ -35,7 +35,9 @@ def test_documents_come_back(spark):
     assert dict(encoded.dtypes)["ids"] == "array<int>"
     back = byte_bpe.decode_documents(encoded)
     assert {r.doc_id: r.text for r in back.collect()} == {r.doc_id: r.text or "" for r in docs.collect()}
-    assert byte_bpe.round_trip_digests(docs.limit(0)).count() == 0
+    assert byte_bpe.round_trip_digests(docs.limit(0)).count() == 0 == byte_bpe.encode_documents(docs.limit(0)).count()
+    clashing = docs.withColumn("ids", docs.lang)
+    assert byte_bpe.encode_documents(clashing).columns == ["doc_id", "ids", "lang", "source", "n_chars", "n_tokens", "ids_before"]
 
 
 def test_every_entry_has_its_own_slot():
