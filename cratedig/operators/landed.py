@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType
 
 from cratedig.operators import ingest
 from cratedig.operators.dedupe import dedupe_first
-from cratedig.schemas import LANDING_LAYOUTS
+from cratedig.schemas import API_RESPONSES_DDL, LANDING_LAYOUTS
 from cratedig.sources.files import landing_cells
 
 FLATTEN = {
@@ -36,6 +37,28 @@ def landing_rows(responses: DataFrame, table: str) -> DataFrame:
     return landing_cells(rows.select(seq.alias("seq"), F.col("seq.landed_at").alias("landed_at"), *cells))
 
 
+def collected_rows(landed: DataFrame, table: str) -> DataFrame:
+    """Landing rows that came from responses, as the rows that were flattened from them.
+
+    The reverse of ``landing_rows``: typed columns as in the responses, ``seq`` of the response, and the
+    places of the album and the entry within it.
+    """
+    wanted = FLATTEN[table](landed.sparkSession.createDataFrame([], API_RESPONSES_DDL)).schema
+    places = {
+        "seq": response_seq(),
+        "album_pos": F.shiftright("seq", ENTRY_BITS).bitwiseAND((1 << ALBUM_BITS) - 1),
+        "pos": F.col("seq").bitwiseAND((1 << ENTRY_BITS) - 1),
+    }
+
+    def column(field):
+        cell, kind = places.get(field.name, F.col(field.name)), field.dataType
+        if isinstance(kind, ArrayType):
+            return F.from_json(cell, kind)
+        return cell == "1" if isinstance(kind, BooleanType) else cell.cast(kind)
+
+    return landed.select(*[column(field).alias(field.name) for field in wanted])
+
+
 def response_seq(seq: str = "seq"):
     """The ``seq`` of the response that a landing row came from."""
     return F.shiftright(F.col(seq), ALBUM_BITS + ENTRY_BITS)

@@ -25,7 +25,7 @@ from cratedig.operators.landed import landing_rows, response_seq, unlanded
 from cratedig.operators.ranked import long_to_wide
 from cratedig.plans.catalog import filter_artists, load_feature_rows, load_song_rows, merge_songs, raw_rejects, typed_rows
 from cratedig.schemas import FEATURE_COLUMNS, LANDING_LAYOUTS, SONG_COLUMNS
-from cratedig.session import scratch_path
+from cratedig.session import scratch_path, written
 from cratedig.sources.files import export_csv, landing_cells, read_table, write_table
 from cratedig.sources.landing import load_rows, read_api_responses, read_landing, table_path
 
@@ -108,7 +108,8 @@ def _export(df: DataFrame, path: str) -> str:
     return path
 
 
-def _normalised(parents: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def normalised_tables(parents: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The eight catalogue tables from the kept artists, the filtered albums and the merged songs."""
     kept, albums, merged = parents["kept"], parents["albums"], parents["merged"]
     return {
         "albums": ops.albums_table(albums),
@@ -129,19 +130,19 @@ def _writer(df: DataFrame, path: str, landing: bool = False) -> Callable[[], str
     return lambda: write_table(df, path)
 
 
-def _summary(spark: SparkSession, written: dict[str, str]) -> DataFrame:
+def _summary(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """``(table, path, rows)`` for every written table, counted from the files."""
     parts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), F.lit(path).alias("path"), "rows"
         )
-        for name, path in written.items()
+        for name, path in paths.items()
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
 def _write_tables(parents: dict[str, DataFrame], out: str) -> dict[str, str]:
-    return run_together({name: _writer(df, f"{out}/tables/{name}") for name, df in _normalised(parents).items()})
+    return run_together({name: _writer(df, f"{out}/tables/{name}") for name, df in normalised_tables(parents).items()})
 
 
 def prepare_sql_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -222,12 +223,12 @@ def catalog_build(spark: SparkSession, root: str, out: str | None = None) -> Dat
     out = _run_folder(out) if out else scratch_path(spark, "catalog")
     parents = _stage_parents(spark, root, out)
     merged, kept = parents["merged"], parents["kept"]
-    outputs = {f"tables/{name}": df for name, df in _normalised(parents).items()}
+    outputs = {f"tables/{name}": df for name, df in normalised_tables(parents).items()}
     outputs["profiles/album_profile"] = ops.album_profile(merged)
     outputs["profiles/artist_profile"] = ops.artist_profile(merged, kept)
     outputs["profiles/genre_profile"] = ops.genre_profile(merged, kept)
     outputs["profiles/song_genres"] = ops.song_genres(merged, kept)
-    written = run_together({name: _writer(df, f"{out}/{name}") for name, df in outputs.items()})
+    paths = run_together({name: _writer(df, f"{out}/{name}") for name, df in outputs.items()})
     exports = {
         "album_profile": ("album", None),
         "artist_profile": ("id", None),
@@ -236,7 +237,7 @@ def catalog_build(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
     def exporter(name: str) -> Callable[[], str]:
         def export() -> str:
-            table = spark.read.parquet(written[f"profiles/{name}"])
+            table = spark.read.parquet(paths[f"profiles/{name}"])
             if name in exports:
                 key, count_col = exports[name]
                 table = long_to_wide(table, key, count_col=count_col)
@@ -246,7 +247,7 @@ def catalog_build(spark: SparkSession, root: str, out: str | None = None) -> Dat
         return export
 
     run_together({name: exporter(name) for name in [*exports, "song_genres"]})
-    return _summary(spark, {name.split("/", 1)[1]: path for name, path in written.items()})
+    return _summary(spark, {name.split("/", 1)[1]: path for name, path in paths.items()})
 
 
 # ---------------------------------------------------------------- incremental merge
@@ -270,8 +271,8 @@ def merge_into(
     Only ids whose first row changes on either side are re-joined; every other
     merged row is carried over unchanged. Returns the three new tables.
     """
-    song_changes = _newer_firsts(songs_first, new_songs.select("seq", *SONG_COLUMNS))
-    feature_changes = _newer_firsts(features_first, new_features.select("seq", "id", *FEATURE_COLUMNS))
+    song_changes = written(_newer_firsts(songs_first, new_songs.select("seq", *SONG_COLUMNS)), "song-changes")
+    feature_changes = written(_newer_firsts(features_first, new_features.select("seq", "id", *FEATURE_COLUMNS)), "feature-changes")
     songs_next = songs_first.join(song_changes.select("id"), "id", "left_anti").unionByName(song_changes)
     features_next = features_first.join(feature_changes.select("id"), "id", "left_anti").unionByName(feature_changes)
     touched = song_changes.select("id").union(feature_changes.select("id")).distinct()

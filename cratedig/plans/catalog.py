@@ -18,6 +18,8 @@ from cratedig.operators import catalog as ops
 from cratedig.operators import dedupe
 from cratedig.operators.dedupe import best_edition, chosen_editions
 from cratedig.operators.index import batches_from_end, with_row_index
+from cratedig.operators.similar import similar_rows
+from cratedig.schemas import MEASURES
 from cratedig.sources.landing import load_rows, read_landing, reject_rows, typed_landing
 
 ALBUM_BATCH_SIZE = 20
@@ -168,6 +170,11 @@ def label_coverage(spark: SparkSession, root: str) -> DataFrame:
     return ops.label_coverage(merged, ops.song_genres(merged, kept), _editions(spark, root))
 
 
+def similar_songs(spark: SparkSession, root: str) -> DataFrame:
+    """For every song, the ten songs that sound most like it by their audio measures."""
+    return similar_rows(merge_songs(spark, root), MEASURES)
+
+
 def genre_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Per genre: kept artists carrying it, their follower total and credited merged songs."""
     return ops.genre_sizes(merge_songs(spark, root), filter_artists(spark, root))

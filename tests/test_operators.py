@@ -11,8 +11,7 @@ from cratedig.operators.catalog import artist_profile, song_credits
 from cratedig.operators.dedupe import dedupe_first
 from cratedig.operators.graph import reachable
 from cratedig.operators.index import batches_from_end, with_row_index
-from cratedig.operators.profile import profile
-from cratedig.operators.ranked import value_counts
+from cratedig.operators.ranked import profile_from_counts, value_counts
 from cratedig.streaming.core import latest_epoch
 
 
@@ -71,7 +70,7 @@ def test_quantiles_match_brute_force(spark):
     rows = [(rnd.choice("abcde"), rnd.choice([None, round(rnd.uniform(-5, 5), 2)])) for _ in range(700)]
     rows += [("solo", 3.0), ("empty", None)]
     df = spark.createDataFrame(rows, "g string, tempo double")
-    got = {r["g"]: r for r in profile(df, "g", measures=["tempo"]).collect()}
+    got = {r["g"]: r for r in profile_from_counts(value_counts(df, "g", ["tempo"]), "g").collect()}
     for g in "abcde":
         vals = [v for k, v in rows if k == g and v is not None]
         for p, col in zip((0, 0.25, 0.5, 0.75, 1), ("q0", "q25", "q50", "q75", "q100")):
