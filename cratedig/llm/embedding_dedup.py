@@ -2,7 +2,8 @@
 
 Vectors are cut in half, and each half has a codebook of its own. The pairs of codewords form a
 grid whose cells hold all vectors; codebooks of k words give k * k cells. A vector visits cells
-in ascending order of its distance to them, and is compared there by exact cosine.
+in ascending order of its distance to them, and is compared there by exact cosine. A link found
+from one side only counts for both.
 
 The number of cells to visit follows from a target recall. Sample vectors are turned in random
 directions until their cosine is just the threshold, the hardest case, and it is seen how far down
@@ -73,8 +74,10 @@ def visits_for(points: np.ndarray, books, least: float, recall: float, draw: np.
     aside = draw.standard_normal(points.shape)
     aside = unit(aside - (aside * points).sum(1, keepdims=True) * points)
     turned = least * points + np.sqrt(1 - least**2) * aside
-    order = cells_in_order(points, books, len(books[0]) * len(books[1]))
-    place = (order == cells_in_order(turned, books, 1)).argmax(axis=1)
+    half = points.shape[1] // 2
+    first, second = distances(points[:, :half], books[0]), distances(points[:, half:], books[1])
+    a, b = np.divmod(cells_in_order(turned, books, 1)[:, 0], len(books[1]))
+    place = [np.count_nonzero(x[:, None] + y < x[i] + y[j]) for x, y, i, j in zip(first, second, a, b, strict=True)]  # cells nearer than that one
     return int(np.quantile(place, recall)) + 1
 
 
@@ -97,10 +100,10 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.995)
         rows.groupBy("label", "h1", "h2").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("vector")),
         "distinct-vectors",
     )
-    total, labels = distinct.agg(F.count(F.lit(1)), F.count_distinct("label")).first()
+    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0]
     sample = distinct.orderBy(F.xxhash64("h1", "h2")).limit(SAMPLE).select("vector").toPandas()["vector"]
     points, draw = unit(np.stack(sample)), np.random.default_rng(7)
-    size = int(np.clip(np.sqrt(total / labels / IN_CELL), 1, min(256, len(points))))
+    size = int(np.clip(np.sqrt(largest / IN_CELL), 1, max(1, len(points) // 8)))
     half = points.shape[1] // 2
     books = codebook(points[:, :half], size, draw), codebook(points[:, half:], size, draw)
     visits = visits_for(points, books, least, recall, draw)
@@ -110,7 +113,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.995)
         return pd.Series([*cells_in_order(unit(np.stack(vector)), books, visits).astype(np.int32)])
 
     placed = written(distinct.withColumn("cells", cells("vector")), "placed-vectors")
-    guests = placed.select("label", F.explode("cells").alias("cell"), "id", "copies", "vector")
+    guests = placed.select("label", F.explode("cells").alias("cell"), "id", "copies", "vector", F.slice("cells", 1, 1).alias("cells"))
     members = placed.withColumn("cell", F.col("cells")[0]).select(*guests.columns)
     blocks = lambda rows, name: rows.groupBy("label", "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
     grid = written(blocks(members, "m").join(blocks(guests, "g"), ["label", "cell"]), "cell-blocks")
@@ -119,21 +122,27 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.995)
         """Each row in a block of its side, once for every block of the other side."""
         rows = rows.join(grid, ["label", "cell"]).withColumn(f"{own}_at", F.pmod(F.xxhash64("id"), own).cast("int"))
         rows = rows.withColumn(f"{other}_at", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return rows.select("label", "cell", "m_at", "g_at", "id", "copies", "vector", F.lit(guest).alias("guest"))
+        return rows.select("label", "cell", "m_at", "g_at", "id", "copies", "vector", "cells", F.lit(guest).alias("guest"))
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         guest = block["guest"].to_numpy()
+        if guest.all() or not guest.any():  # nothing to compare with
+            return pd.DataFrame({"id": [], "links": [], "root": []}, dtype=np.int64)
         points, ids, copies = unit(np.stack(block["vector"])), block["id"].to_numpy(), block["copies"].to_numpy()
         near = points[guest] @ points[~guest].T >= least
         near |= ids[guest][:, None] == ids[~guest]
-        links, mine, theirs = near @ copies[~guest], ids[guest], ids[~guest]
+        homes, at = np.unique(np.concatenate(block["cells"].to_numpy()[guest]), return_inverse=True)
+        visited = np.stack(block["cells"].to_numpy()[~guest])
+        seen = np.stack([(visited == home).any(axis=1) for home in homes])  # members that visit a guest's own cell find it there themselves
+        links, back_links = near @ copies[~guest], copies[guest] @ (near & ~seen[at])
+        mine, theirs = ids[guest], ids[~guest]
         while True:  # the smallest id spreads over what is linked within the block
             spread = np.minimum(mine, np.where(near, theirs, NO_ID).min(axis=1, initial=NO_ID))
             back = np.minimum(theirs, np.where(near, spread[:, None], NO_ID).min(axis=0, initial=NO_ID))
             if (spread == mine).all() and (back == theirs).all():
                 break
             mine, theirs = spread, back
-        found = pd.DataFrame({"id": np.r_[ids[guest], ids[~guest]], "links": np.r_[links, np.zeros(len(theirs), np.int64)], "root": np.r_[mine, theirs]})
+        found = pd.DataFrame({"id": np.r_[ids[guest], ids[~guest]], "links": np.r_[links, back_links], "root": np.r_[mine, theirs]})
         return found[(found["links"] > 0) | (found["id"] != found["root"])]
 
     both = dealt(members, "m", "g", False).union(dealt(guests, "g", "m", True))

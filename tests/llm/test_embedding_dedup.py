@@ -52,6 +52,28 @@ def test_links_match_all_pairs(spark, monkeypatch):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
 
 
+def test_links_count_for_both_sides(spark):
+    # Made-up pairs just above and below the threshold, the hardest to find, and one label with most of the vectors.
+    draw = np.random.default_rng(3)
+    first = draw.standard_normal((4000, 16))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    aside = draw.standard_normal(first.shape)
+    aside -= (aside * first).sum(1, keepdims=True) * first
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    cosine = draw.uniform(0.925, 0.94, (4000, 1))
+    x = np.r_[first, cosine * first + np.sqrt(1 - cosine**2) * aside]
+    rows = [(i, v.tolist(), int(i % 4000 < 100), "clash") for i, v in enumerate(x)]
+    got = near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    groups = {}
+    for r in got:
+        groups.setdefault(r.component_id, []).append(r.n_links)
+    assert all(n == [0] or min(n) > 0 for n in groups.values())
+    assert all(n == [1, 1] for n in groups.values() if len(n) == 2)
+    linked = np.flatnonzero(cosine[:, 0] >= 0.93)
+    found = {r.vec_id: r.component_id for r in got}
+    assert np.mean([found[i] == found[i + 4000] for i in linked.tolist()]) > 0.98
+
+
 def test_without_sound_vectors(spark):
     rows = [(1, None, 1, "x"), (1, None, 1, "x")]
     assert [r.kept for r in near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()] == [True, True]
