@@ -56,3 +56,16 @@ def test_changed_longest_word_and_doubled_notices():
     for notice in ("Released under the MIT License. ", TEMPLATES["GPL-3.0"][1] + " "):
         for times in (2, 3):
             assert len(names(filler + notice * times + filler)) == 1, (notice, times)
+
+
+def test_short_statements(spark):
+    texts = {
+        "# SPDX-License-Identifier: MIT": "MIT", "// SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0", "/* SPDX-License-Identifier: Apache-2.0 */ code": "Apache-2.0",
+        "This project is MIT licensed.": "MIT", "Use it under the terms of the GNU GPL v3.": "GPL-3.0", "Wir gehen mit dem Hund, license or not, und mit dir.": None,
+    }
+    rows = scan_licenses(documents(spark, [*texts])).collect()
+    found = {}
+    for r in rows:
+        found.setdefault(r.doc_id, r)
+    for i, (text, license) in enumerate(texts.items()):
+        assert (license in str(found[i])) if license else not any(name in str(found[i]) for name in ("MIT", "GPL")), (text, found.get(i))
