@@ -10,7 +10,10 @@ latest. An insertion thus changes the segment that it is in, and the others stay
 they move. Segments of many texts are walked side by side. A fingerprint keeps a byte for each of
 ``SLOTS`` random places. The segment of a place is drawn by the characters at its start, in proportion
 to its length, so texts that share segments look at the same ones. The likeness of two fingerprints is
-their share of equal bytes; ``near_pairs`` finds likely pairs by bands of slots and verifies them.
+their share of equal bytes.
+
+Documents with alike fingerprints form groups. Fingerprints that agree in a band of slots are candidates,
+and each candidate is verified by the whole fingerprint. See ``near_groups``.
 
 A null text counts as an empty one; all empty texts share one fingerprint of zeros.
 """
@@ -26,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from cratedig.llm.components import connected_components
 from cratedig.session import written
 
 SEGMENT = 128
@@ -33,6 +37,8 @@ NEARBY, RARITY, APART = 8, 64, 16  # characters hashed for a cut, one in how man
 GATHERED = 1 << 22  # characters worked on at once, or one longer text
 STEPS = 2 * SEGMENT  # a walk gets through a segment in about so many
 SLOTS = 128
+BAND = 4  # slots of a band: fingerprints alike in 80 % of the slots share none of 32 bands once in 20 million pairs
+CROWD = 1024  # fingerprints of a band that are compared at once
 ROWS = 1 << 14  # segments walked at once
 _random = np.random.default_rng(20240229)
 #: Whether to move on, for each step and character class; class 0 is the end of a segment.
@@ -268,21 +274,103 @@ def edited_likeness(docs: DataFrame, at_once: int = 512) -> DataFrame:
     )
 
 
-def near_pairs(prints: DataFrame, least: float = 0.8, band: int = 4) -> DataFrame:
-    """Pairs (doc_id, near_id, likeness) of documents whose fingerprints are alike.
+def _banded(prints: DataFrame, *kept: str) -> DataFrame:
+    """A row for each fingerprint and band, with a ``key`` for the bytes that the fingerprint has there."""
+    bands = F.transform(F.sequence(F.lit(0), F.lit(SLOTS // BAND - 1)), lambda i: F.xxhash64(*kept, i, F.substring("print", i * BAND + 1, F.lit(BAND))))
+    return prints.select("id", "print", *[c for c in prints.columns if c not in ("id", "print", *kept)], F.explode(bands).alias("key"))
+
+
+def _alike(a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
+    """Which rows of two arrays of fingerprints are alike."""
+    return (a == b).sum(axis=-1) >= least * SLOTS
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SLOTS)
 
-    ``prints`` has doc_id and fingerprint in hex. Documents that agree in a band of ``band`` slots
-    are candidates. Each is compared with the smallest doc_id of its band, so a band with very many
-    documents gives as many pairs, not their square; copies are found through that document.
+
+def near_groups(prints: DataFrame, least: float = 0.8, crowd: int = CROWD) -> DataFrame:
+    """``print`` and ``group_id`` of each distinct fingerprint; links of a likeness of ``least`` lead to the smallest doc_id.
+
+    ``prints`` has doc_id and print, the fingerprint's bytes. Equal fingerprints count once.
+
+    1. Each fingerprint is compared with the one of the smallest doc_id in each of its bands. This joins
+       large groups of near copies at little cost.
+    2. Where a band still holds several groups, all its fingerprints are compared with those of other
+       groups. Bands with more than ``crowd`` fingerprints are first split by each of the other bands,
+       as alike fingerprints share several. What is still crowded is dealt into blocks that many tasks
+       compare two by two, so a task never holds more than about two blocks.
     """
-    bands = F.transform(F.sequence(F.lit(0), F.lit(SLOTS // band - 1)), lambda i: F.struct(i.alias("band"), F.substring("fingerprint", i * 2 * band + 1, F.lit(2 * band)).alias("bits")))
-    rows = prints.select("doc_id", F.inline(bands)).where("doc_id is not null")
-    first = rows.groupBy("band", "bits").agg(F.min("doc_id").alias("near_id"))
-    pairs = rows.join(first, ["band", "bits"]).where("doc_id > near_id").select("doc_id", "near_id").distinct()
-    own, other = prints.select("doc_id", F.unhex("fingerprint").alias("a")), prints.select(F.col("doc_id").alias("near_id"), F.unhex("fingerprint").alias("b"))
+    distinct = written(prints.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("id")), "distinct-prints")
+    keys = _banded(distinct.select("id", "print")).drop("print")
+    # Most bands are in one fingerprint only. Those of several are written, so Spark knows their size and moves no others if they are few.
+    common = written(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "common-bands")
+    shared = written(keys.join(common, "key"), "shared-bands")
+    first = shared.groupBy("key").agg(F.min("id").alias("first"))
+
+    def verified(batches):
+        for batch in batches:
+            alike = _alike(_matrix(batch.column(2)), _matrix(batch.column(3)), least)
+            yield batch.select([0, 1]).filter(pa.array(alike))
+
+    pairs = shared.join(first, "key").where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
+    pairs = pairs.join(distinct.select(F.col("id").alias("a"), F.col("print").alias("x")), "a")
+    pairs = pairs.join(distinct.select(F.col("id").alias("b"), F.col("print").alias("y")), "b").select("a", "b", "x", "y")
+    links = written(pairs.mapInArrow(verified, "a long, b long"), "print-links")
+    groups = connected_components(links).select("id", F.col("component_id").alias("root"))
+
+    def mixed(rows: DataFrame) -> DataFrame:
+        """The rows whose key several groups have, with the number of rows of the key."""
+        several = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("lo"), F.max("root").alias("hi"))
+        return rows.join(several.where("lo < hi").select("key", "n"), "key")
+
+    rooted = shared.select("key", "id").join(groups, "id", "left").select("key", "id", F.coalesce("root", "id").alias("root"))
+    open_ = written(mixed(rooted).join(distinct, "id"), "open-bands")
+    split = mixed(_banded(open_.where(F.col("n") > crowd).drop("n"), "key"))
+    columns = ["key", "id", "root", "print", "n"]
+    rows = open_.where(F.col("n") <= crowd).select(columns).unionByName(split.select(columns))
+    blocks = F.ceil(F.col("n") / crowd).cast("int")
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    block_pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.xxhash64("key", F.least(own, other), F.greatest(own, other)))
+    rows = rows.select(F.explode(block_pairs).alias("key"), "id", "root", "print")
+
+    def compared(batches):
+        """Links between groups among the rows of each key; rows come sorted by key."""
+        held = None
+
+        def found(table: pa.Table) -> pa.RecordBatch:
+            key, ids, roots = (table.column(i).to_numpy() for i in range(3))
+            matrix, starts = _matrix(table.column(3)), np.flatnonzero(np.r_[True, key[1:] != key[:-1], True])
+            a, b = [ids[:0]], [ids[:0]]
+            for start, end in zip(starts[:-1], starts[1:], strict=True):
+                for i in range(start, end - 1):
+                    near = i + 1 + np.flatnonzero(_alike(matrix[i], matrix[i + 1 : end], least) & (roots[i + 1 : end] != roots[i]))
+                    near = near[np.unique(roots[near], return_index=True)[1]]  # one link to each other group
+                    a.append(np.full(len(near), ids[i]))
+                    b.append(ids[near])
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (a, b)], names=["a", "b"])
 
-    @F.pandas_udf("double")
-    def likeness(a, b):
-        return a.combine(b, _likeness)
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            held = table if held is None else pa.concat_tables([held, table])
+            key = held.column(0).to_numpy()
+            whole = int(np.searchsorted(key, key[-1])) if len(key) else 0  # the last key may go on
+            if whole:
+                yield found(held.slice(0, whole))
+                held = held.slice(whole)
+        if held is not None and len(held):
+            yield found(held)
 
-    return pairs.join(own, "doc_id").join(other, "near_id").select("doc_id", "near_id", likeness("a", "b").alias("likeness")).where(F.col("likeness") >= least)
+    more = rows.repartition("key").sortWithinPartitions("key").mapInArrow(compared, "a long, b long")
+    groups = connected_components(links.unionByName(more.distinct()))
+    return distinct.join(groups, "id", "left").select("print", F.coalesce("component_id", "id").alias("group_id"))
+
+
+def grouped_likeness(docs: DataFrame) -> DataFrame:
+    """``edited_likeness`` with each document's ``group_id``, the smallest doc_id of those with alike fingerprints.
+
+    Documents without an id join the group of an equal fingerprint, or have none.
+    """
+    rows = edited_likeness(docs)
+    groups = near_groups(rows.select("doc_id", F.unhex("fingerprint").alias("print")))
+    return rows.join(groups.select(F.lower(F.hex("print")).alias("fingerprint"), "group_id"), "fingerprint", "left").select(*rows.columns, "group_id")

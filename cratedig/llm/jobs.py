@@ -44,8 +44,8 @@ def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of each document and of an edited version, with their likeness."""
-    return fingerprints.edited_likeness(documents(spark, root))
+    """Fingerprints of each document and of an edited version, their likeness, and groups of alike documents."""
+    return fingerprints.grouped_likeness(documents(spark, root))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

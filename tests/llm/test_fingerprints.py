@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 from hashlib import sha256
 
-from cratedig.llm.fingerprints import edited_likeness, fingerprints, near_pairs
+import numpy as np
+import pytest
+
+from cratedig.llm.fingerprints import SLOTS, edited_likeness, fingerprints, grouped_likeness, near_groups
 from tests.llm.texts import documents, made_up_texts
 
 
@@ -26,8 +29,6 @@ def test_edited_texts_and_likeness(spark):
         assert got[i].near_next == (bytes.fromhex(got[i].fingerprint) == bytes.fromhex(got[(i - 1) % len(texts)].fingerprint)) or 0 <= got[i].near_next <= 1
     long = [i for i, t in enumerate(texts) if len(set(t)) > 9 and len(t) == 400]
     assert sum(got[i].near_edited for i in long) / len(long) > 0.5 > 0.1 > sum(got[i].near_next for i in long) / len(long)
-    pairs = {(r.doc_id, r.near_id) for r in near_pairs(edited_likeness(documents(spark, texts))).collect()}
-    assert (97, 96) in pairs
 
 
 def test_a_few_edits_keep_a_fingerprint_near():
@@ -48,5 +49,45 @@ def test_an_added_title_keeps_a_fingerprint_near():
         assert (a[0] == b[0]).mean() > 0.85 and (a[1] == b[1]).mean() > 0.85
 
 
+def groups_by_hand(prints: list[np.ndarray], least: float = 0.8) -> list[int]:
+    """The smallest number that links lead to from each fingerprint, by comparing all pairs."""
+    root = list(range(len(prints)))
+
+    def top(i: int) -> int:
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i, a in enumerate(prints):
+        for j in np.flatnonzero((np.array(prints[:i]).reshape(i, SLOTS) == a).mean(axis=1) >= least):
+            lo, hi = sorted((top(i), top(int(j))))
+            root[hi] = lo
+    return [top(i) for i in range(len(prints))]
+
+
+@pytest.mark.parametrize("crowd", [5, 1024])
+def test_groups_match_all_pairs(spark, crowd):
+    """Fingerprints that share a passage's slots, with near copies among them at either side of the threshold."""
+    draw = np.random.default_rng(7)
+    passage, prints = draw.integers(0, 256, SLOTS, np.uint8), []
+    for _ in range(60):
+        own = np.where(draw.random(SLOTS) < 0.55, passage, draw.integers(0, 256, SLOTS, np.uint8)).astype(np.uint8)
+        for share in draw.choice([0.0, 0.05, 0.15, 0.22, 0.3], draw.integers(1, 5)):
+            prints.append(np.where(draw.random(SLOTS) < share, draw.integers(0, 256, SLOTS, np.uint8), own).astype(np.uint8))
+    prints = [prints[i] for i in draw.permutation(len(prints))]
+    rows = spark.createDataFrame([(i, bytearray(p.tobytes())) for i, p in enumerate(prints)], "doc_id long, print binary")
+    got = {bytes(r["print"]): r.group_id for r in near_groups(rows, crowd=crowd).collect()}
+    expected = groups_by_hand(prints)
+    assert [got[p.tobytes()] for p in prints] == expected and 20 < len(set(expected)) < len(prints)
+
+
+def test_groups_of_documents(spark):
+    draw = random.Random(4)
+    text, other = ("".join(draw.choices("abcdefghij klmn", k=3000)) for _ in range(2))
+    texts = [other, text, None, text, "", text[:1500] + "X" + text[1500:]]
+    got = {r.doc_id: r.group_id for r in grouped_likeness(documents(spark, texts)).collect()}
+    assert got == {0: 0, 1: 1, 2: 2, 3: 1, 4: 2, 5: 1}
+
+
 def test_empty_table(spark):
-    assert edited_likeness(documents(spark, []).limit(0)).count() == 0
+    assert grouped_likeness(documents(spark, []).limit(0)).count() == 0
