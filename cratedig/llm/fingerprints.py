@@ -344,10 +344,11 @@ def near_groups(prints: DataFrame, least: float = 0.8, crowd: int = CROWD) -> Da
             a, b = [ids[:0]], [ids[:0]]
             for start, end in zip(starts[:-1], starts[1:], strict=True):
                 for i in range(start, end - 1):
-                    near = i + 1 + np.flatnonzero(_alike(matrix[i], matrix[i + 1 : end], least) & (roots[i + 1 : end] != roots[i]))
-                    near = near[np.unique(roots[near], return_index=True)[1]]  # one link to each other group
-                    a.append(np.full(len(near), ids[i]))
-                    b.append(ids[near])
+                    near = np.flatnonzero(_alike(matrix[i], matrix[i + 1 : end], least)) + i + 1
+                    if len(near) and len(near := near[roots[near] != roots[i]]):
+                        near = near[np.unique(roots[near], return_index=True)[1]]  # one link to each other group
+                        a.append(np.full(len(near), ids[i]))
+                        b.append(ids[near])
             return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (a, b)], names=["a", "b"])
 
         for batch in batches:
