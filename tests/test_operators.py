@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from cratedig.functions.ids import is_source_id
+from cratedig.operators import ranked
 from cratedig.operators.catalog import artist_profile, song_credits
 from cratedig.operators.dedupe import dedupe_first
 from cratedig.operators.graph import reachable
@@ -86,6 +87,21 @@ def test_no_batch_is_left_out(spark):
     assert batches.count() == 14_000 and batches.agg(F.min("ids"), F.max("ids")).first() == ([0], [13_999])
 
 
+def test_small_and_large_groups_have_the_same_profile(spark, monkeypatch):
+    """Large groups are profiled from value counts; small ones move their rows once, with all measures side by side."""
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["a", "b", "b", "b", None]), rnd.choice([None, round(rnd.uniform(-5, 5), 1)]), 0.1) for _ in range(400)] + [("solo", 3.0, None)]
+    df = spark.createDataFrame(rows, "g string, tempo double, energy double")
+    found = []
+    for limit in (0, 150, 10_000):
+        monkeypatch.setattr(ranked, "LARGE_GROUP", limit)
+        profile = ranked.group_profile(df, "g", ["tempo", "energy"], count_col="n")
+        found.append({(r["g"], r["measure"]): [None if x is None else round(x, 9) for x in r[2:]] for r in profile.collect()})
+    assert found[0] == found[1] == found[2] and len(found[0]) == 6
+    plan = ranked._small_groups(df, "g", ["tempo", "energy"], True, None)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_id_with_a_line_break_is_no_source_id(spark):
     ids = spark.createDataFrame([("A" * 22,), ("A" * 22 + "\n",)], "id string")
     assert [r[0] for r in ids.select(is_source_id(F.col("id"))).collect()] == [True, False]
