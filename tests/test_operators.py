@@ -96,7 +96,7 @@ def test_small_and_large_groups_have_the_same_profile(spark, monkeypatch):
     for limit in (0, 150, 10_000):
         monkeypatch.setattr(ranked, "LARGE_GROUP", limit)
         profile = ranked.group_profile(df, "g", ["tempo", "energy"], count_col="n")
-        found.append({(r["g"], r["measure"]): [None if x is None else round(x, 9) for x in r[2:]] for r in profile.collect()})
+        found.append({(r["g"], r["measure"]): r[2:] for r in profile.collect()})
     assert found[0] == found[1] == found[2] and len(found[0]) == 6
     plan = ranked._small_groups(df, "g", ["tempo", "energy"], True, None)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
