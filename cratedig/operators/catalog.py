@@ -70,6 +70,26 @@ def merge_songs(songs_first: DataFrame, features_first: DataFrame) -> DataFrame:
     )
 
 
+def songs_with_features(songs_first: DataFrame, features_first: DataFrame) -> DataFrame:
+    """First song rows and first feature rows side by side, one row per id, also where one side is missing.
+
+    ``seq`` is the song row's position and ``feature_seq`` the feature row's; null means no such row.
+    Like ``merge_songs`` it reuses the partitioning of the deduplication.
+    """
+    features = features_first.select("id", F.col("seq").alias("feature_seq"), *FEATURE_COLUMNS)
+    return songs_first.select("seq", *SONG_COLUMNS).join(features, "id", "full_outer")
+
+
+def songs_of(both: DataFrame) -> DataFrame:
+    """The first song rows of ``songs_with_features``."""
+    return both.where(F.col("seq").isNotNull()).select("seq", *SONG_COLUMNS)
+
+
+def merged_of(both: DataFrame) -> DataFrame:
+    """The merged songs of ``songs_with_features``: ids that have both rows."""
+    return both.where(F.col("seq").isNotNull() & F.col("feature_seq").isNotNull()).select(*SONG_COLUMNS, *FEATURE_COLUMNS)
+
+
 def album_songs(songs_first: DataFrame) -> DataFrame:
     """Song ids per album in landing (seq) order; rows without an album are dropped."""
     return (

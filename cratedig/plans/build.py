@@ -64,9 +64,10 @@ def _stage_parents(spark: SparkSession, root: str, out: str) -> dict[str, DataFr
 
     First the landing tables are compacted to their first row per id (artists and
     albums as new versions of the raw tables, in the landing cell format; songs
-    and features as typed tables), then the filtered artists, the filtered albums
-    in rank order, the merged songs and the per-album song lists follow from the
-    compacted files. Rows that do not type are listed in ``rejects``.
+    and features side by side in one typed table, of which the merged songs are the
+    rows with both), then the filtered artists, the filtered albums in rank order and
+    the per-album song lists follow from the compacted files. Rows that do not type
+    are listed in ``rejects``.
     """
     first = run_together(
         {
@@ -80,27 +81,27 @@ def _stage_parents(spark: SparkSession, root: str, out: str) -> dict[str, DataFr
                 f"{out}/compacted/album_rows",
                 landing=True,
             ),
-            "songs_first": _writer(ops.filter_songs(typed_rows(spark, root, "song_rows")), f"{out}/stage/filtered_songs"),
-            "features_first": _writer(
-                ops.first_features(typed_rows(spark, root, "feature_rows")), f"{out}/stage/first_features"
+            "songs": _writer(
+                ops.songs_with_features(
+                    ops.filter_songs(typed_rows(spark, root, "song_rows")), ops.first_features(typed_rows(spark, root, "feature_rows"))
+                ),
+                f"{out}/stage/songs_with_features",
             ),
             "rejects": _writer(raw_rejects(spark, root), f"{out}/rejects"),
         }
     )
     artists_first = load_rows(spark.read.parquet(first["artists_first"]), "artist_rows")
     albums_first = load_rows(spark.read.parquet(first["albums_first"]), "album_rows")
-    songs_first = spark.read.parquet(first["songs_first"])
-    features_first = spark.read.parquet(first["features_first"])
+    songs = spark.read.parquet(first["songs"])
     filtered_albums = best_edition(albums_first.drop("landed_at"))
     second = run_together(
         {
             "kept": _writer(ops.filter_artists(artists_first), f"{out}/stage/filtered_artists"),
             "albums": _writer(filtered_albums, f"{out}/stage/filtered_albums"),
-            "merged": _writer(ops.merge_songs(songs_first, features_first), f"{out}/stage/merged_songs"),
-            "album_songs": lambda: _export(ops.album_songs(songs_first), f"{out}/exports/album_songs"),
+            "album_songs": lambda: _export(ops.album_songs(ops.songs_of(songs)), f"{out}/exports/album_songs"),
         }
     )
-    return {name: spark.read.parquet(second[name]) for name in ("kept", "albums", "merged")}
+    return {name: spark.read.parquet(second[name]) for name in ("kept", "albums")} | {"merged": ops.merged_of(songs)}
 
 
 def _export(df: DataFrame, path: str) -> str:

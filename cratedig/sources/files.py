@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
+from cratedig.session import STORED
+
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -49,7 +51,7 @@ def append_landing(df: DataFrame, path: str) -> None:
 
 def write_table(df: DataFrame, path: str) -> str:
     """Write a table as Parquet at ``path`` (a fresh folder) and return the path."""
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").options(**STORED).parquet(path)
     return path
 
 
