@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from cratedig.operators import catalog as ops
+from cratedig.operators.changes import changed_rows, keys_of, rows_of
+from cratedig.operators.dedupe import first_in_versions
 from cratedig.schemas import FEATURE_COLUMNS, SONG_COLUMNS, landing_ddl
 from cratedig.sources.landing import typed_landing
 from tests.landing import LANDED, sid
@@ -30,3 +34,21 @@ def test_songs_and_features_share_one_table(spark):
     merged = ops.merged_of(both)
     assert [(r.id, r.name, r.tempo) for r in merged.collect()] == [(sid("a"), "name 1", 3.0)]
     assert merged.columns == [*SONG_COLUMNS, *FEATURE_COLUMNS]
+
+
+def test_both_versions_in_one_pass(spark):
+    rows = [("a", 1, "x", True), ("a", 2, "y", True), ("b", 3, "late", False), ("b", 4, "early", True), ("c", 5, None, False)]
+    df = spark.createDataFrame(rows, "id string, seq int, v string, _old boolean").withColumn("_new", F.lit(True))
+    firsts = first_in_versions(df, ["id"], ["seq"])
+    assert len(shuffles(firsts)) == 1
+    assert {tuple(r) for r in firsts.collect()} == {
+        ("a", 1, "x", True, True), ("b", 4, "early", True, False), ("b", 3, "late", False, True), ("c", 5, None, False, True),
+    }
+
+
+def test_rows_to_load_come_with_the_comparison(spark):
+    old, new, shared = (spark.createDataFrame(rows, "id string, v int") for rows in ([("a", 1), ("d", 1)], [("a", 2), ("e", 3), ("e", 3)], [("a", 7), ("b", 0)]))
+    found = changed_rows(old, new, ["id"], shared)
+    assert len(shuffles(found)) == 1
+    assert {tuple(r) for r in keys_of(found, ["id"]).collect()} == {("a", "update"), ("d", "delete"), ("e", "insert")}
+    assert sorted(tuple(r) for r in rows_of(found).collect()) == [("a", 2), ("a", 7), ("e", 3), ("e", 3)]
