@@ -90,6 +90,17 @@ def merged_of(both: DataFrame) -> DataFrame:
     return both.where(F.col("seq").isNotNull() & F.col("feature_seq").isNotNull()).select(*SONG_COLUMNS, *FEATURE_COLUMNS)
 
 
+def with_later_rows(both: DataFrame, later: DataFrame) -> DataFrame:
+    """``songs_with_features`` of earlier and of later rows as one: each side keeps its row with the smaller seq."""
+    sides = {"seq": [c for c in SONG_COLUMNS if c != "id"], "feature_seq": list(FEATURE_COLUMNS)}
+    new = later.select("id", *[F.col(c).alias(f"_{c}") for c in later.columns if c != "id"])
+    chosen = []
+    for seq, cells in sides.items():
+        newer = F.col(seq).isNull() | (F.col(f"_{seq}") < F.col(seq))
+        chosen += [F.when(newer, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in (seq, *cells)]
+    return both.join(new, "id", "full_outer").select("id", *chosen)
+
+
 def album_songs(songs_first: DataFrame) -> DataFrame:
     """Song ids per album in landing (seq) order; rows without an album are dropped."""
     return (

@@ -15,17 +15,17 @@ from datetime import UTC, datetime
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedig.operators import catalog as ops
 from cratedig.operators import tables as table_ops
-from cratedig.operators.dedupe import best_edition, dedupe_first
+from cratedig.operators.dedupe import best_edition
 from cratedig.operators.landed import landing_rows, response_seq, unlanded
 from cratedig.operators.ranked import long_to_wide
-from cratedig.plans.catalog import filter_artists, load_feature_rows, load_song_rows, merge_songs, raw_rejects, typed_rows
-from cratedig.schemas import FEATURE_COLUMNS, LANDING_LAYOUTS, SONG_COLUMNS
-from cratedig.session import scratch_path, written
+from cratedig.plans.catalog import filter_artists, merge_songs, raw_rejects, typed_rows
+from cratedig.schemas import LANDING_LAYOUTS
+from cratedig.session import scratch_path
 from cratedig.sources.files import export_csv, landing_cells, read_table, write_table
 from cratedig.sources.landing import load_rows, read_api_responses, read_landing, table_path
 
@@ -253,64 +253,21 @@ def catalog_build(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 # ---------------------------------------------------------------- incremental merge
 
-def _newer_firsts(old_first: DataFrame, batch: DataFrame) -> DataFrame:
-    """Rows of ``batch``'s first-per-id that beat (or are missing from) ``old_first``."""
-    new_first = dedupe_first(batch, ["id"])
-    old_seq = old_first.select("id", F.col("seq").alias("_old_seq"))
-    return (
-        new_first.join(old_seq, "id", "left")
-        .where(F.col("_old_seq").isNull() | (F.col("seq") < F.col("_old_seq")))
-        .drop("_old_seq")
-    )
-
-
-def merge_into(
-    songs_first: DataFrame, features_first: DataFrame, merged: DataFrame, new_songs: DataFrame, new_features: DataFrame
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Merge newly landed song and feature rows into the first-row tables and the merged table.
-
-    Only ids whose first row changes on either side are re-joined; every other
-    merged row is carried over unchanged. Returns the three new tables.
-    """
-    song_changes = written(_newer_firsts(songs_first, new_songs.select("seq", *SONG_COLUMNS)), "song-changes")
-    feature_changes = written(_newer_firsts(features_first, new_features.select("seq", "id", *FEATURE_COLUMNS)), "feature-changes")
-    songs_next = songs_first.join(song_changes.select("id"), "id", "left_anti").unionByName(song_changes)
-    features_next = features_first.join(feature_changes.select("id"), "id", "left_anti").unionByName(feature_changes)
-    touched = song_changes.select("id").union(feature_changes.select("id")).distinct()
-    rejoined = ops.merge_songs(
-        songs_next.join(touched, "id", "left_semi"), features_next.join(touched, "id", "left_semi")
-    )
-    merged_next = merged.join(touched, "id", "left_anti").unionByName(rejoined)
-    return songs_next, features_next, merged_next
-
-
 def upsert_songs(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Build the merged song table from rows landed before the cutoff, then merge the rest.
 
+    The stored table also has the songs that still lack features and the features that lack a song,
+    so that rows landing later find them, and each step moves every row once.
+
     Both steps write new version folders (``v1``, ``v2``) of this run, so a rerun after a
     stop starts afresh, gives the same table and never reads a folder while writing it.
     """
     work = _run_folder(work) if work else scratch_path(spark, "upsert-songs")
-    cutoff = F.lit(UPSERT_CUTOFF).cast("timestamp")
-    songs = load_song_rows(spark, root)
-    features = load_feature_rows(spark, root)
-    early_songs = ops.filter_songs(songs.where(F.col("landed_at") < cutoff))
-    early_features = ops.first_features(features.where(F.col("landed_at") < cutoff))
-    v1 = {
-        "songs_first": write_table(early_songs, f"{work}/v1/songs_first"),
-        "features_first": write_table(early_features, f"{work}/v1/features_first"),
-    }
-    v1["merged"] = write_table(
-        ops.merge_songs(spark.read.parquet(v1["songs_first"]), spark.read.parquet(v1["features_first"])),
-        f"{work}/v1/merged",
-    )
-    songs_next, features_next, merged_next = merge_into(
-        spark.read.parquet(v1["songs_first"]),
-        spark.read.parquet(v1["features_first"]),
-        spark.read.parquet(v1["merged"]),
-        songs.where(F.col("landed_at") >= cutoff),
-        features.where(F.col("landed_at") >= cutoff),
-    )
-    write_table(songs_next, f"{work}/v2/songs_first")
-    write_table(features_next, f"{work}/v2/features_first")
-    return spark.read.parquet(write_table(merged_next, f"{work}/v2/merged"))
+    songs, features = typed_rows(spark, root, "song_rows"), typed_rows(spark, root, "feature_rows")
+    early = F.coalesce(F.col("landed_at") < F.lit(UPSERT_CUTOFF).cast("timestamp"), F.lit(False))
+
+    def landed(when: Column) -> DataFrame:
+        return ops.songs_with_features(ops.filter_songs(songs.where(when)), ops.first_features(features.where(when)))
+
+    before = read_table(spark, write_table(landed(early), f"{work}/v1/songs"))
+    return ops.merged_of(read_table(spark, write_table(ops.with_later_rows(before, landed(~early)), f"{work}/v2/songs")))

@@ -36,6 +36,13 @@ def test_songs_and_features_share_one_table(spark):
     assert merged.columns == [*SONG_COLUMNS, *FEATURE_COLUMNS]
 
 
+def test_later_rows_join_what_waits_and_replace_larger_positions(spark):
+    before = first_rows(spark, {"a": 5, "b": 2, "d": 1}, {"a": 3, "c": 4})
+    later = first_rows(spark, {"a": 1, "c": 6}, {"a": 9, "b": 7})
+    merged = ops.merged_of(ops.with_later_rows(before, later)).collect()
+    assert {(r.id, r.name, r.tempo) for r in merged} == {(sid("a"), "name 1", 3.0), (sid("b"), "name 2", 7.0), (sid("c"), "name 6", 4.0)}
+
+
 def test_both_versions_in_one_pass(spark):
     rows = [("a", 1, "x", True), ("a", 2, "y", True), ("b", 3, "late", False), ("b", 4, "early", True), ("c", 5, None, False)]
     df = spark.createDataFrame(rows, "id string, seq int, v string, _old boolean").withColumn("_new", F.lit(True))
