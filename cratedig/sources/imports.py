@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cratedig.schemas import LANDING_LAYOUTS
 from cratedig.session import scratch_path, written
-from cratedig.sources.files import CSV_OPTIONS
+from cratedig.sources.files import CSV_OPTIONS, write_table
 from cratedig.sources.landing import read_landing, table_path
 
 #: Cells come as they are: no header is assumed, since each landing run writes one, and only "\n" ends a row.
@@ -26,7 +26,7 @@ def collector_rows(spark: SparkSession, path: str, table: str) -> DataFrame:
     ``landed_at`` is the time at which the row's file was last written.
 
     A file is read by one task, since its cells may hold line breaks, so many files are read side by
-    side. Only the number of rows in each file is gathered to place the files.
+    side. Only the number of rows in each file is gathered to place the files, and the rows stay where they are.
     """
     cells = [name for name, _ in LANDING_LAYOUTS[table]]
     raw = spark.read.options(**VERBATIM).schema(", ".join(f"`{c}` string" for c in cells)).csv(path)
@@ -35,7 +35,7 @@ def collector_rows(spark: SparkSession, path: str, table: str) -> DataFrame:
     rows = written(rows, f"read-{table}")  # fixes the numbers within files
     files = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"), F.min("_at").alias("_first"))
     before = F.coalesce(F.sum("_rows").over(W.orderBy("_file").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))  # a row for each file
-    placed = rows.join(files.select("_file", (before - F.col("_first") + 1).alias("_shift")), "_file")
+    placed = rows.join(F.broadcast(files.select("_file", (before - F.col("_first") + 1).alias("_shift"))), "_file")
     return placed.select((F.col("_at") + F.col("_shift")).alias("seq"), "landed_at", *cells)
 
 
@@ -49,7 +49,7 @@ def import_landing_files(spark: SparkSession, paths: dict[str, str], out: str |
     out = out or scratch_path(spark, "imported-files")
     parts = []
     for table, path in paths.items():
-        collector_rows(spark, path, table).write.parquet(table_path(out, table))
+        write_table(collector_rows(spark, path, table), table_path(out, table))
         cells = F.array(*[F.col(name) for name, _ in LANDING_LAYOUTS[table]])
         parts.append(read_landing(spark, out, table).select(F.lit(table).alias("table"), F.col("seq").alias("pos"), cells.alias("cells")))
     return reduce(DataFrame.unionByName, parts)

@@ -10,6 +10,7 @@ from cratedig.operators import catalog as ops
 from cratedig.operators.changes import changed_rows, keys_of, rows_of
 from cratedig.operators.dedupe import first_in_versions
 from cratedig.schemas import FEATURE_COLUMNS, SONG_COLUMNS, landing_ddl
+from cratedig.sources.imports import collector_rows
 from cratedig.sources.landing import typed_landing
 from tests.landing import LANDED, sid
 
@@ -59,3 +60,14 @@ def test_rows_to_load_come_with_the_comparison(spark):
     assert len(shuffles(found)) == 1
     assert {tuple(r) for r in keys_of(found, ["id"]).collect()} == {("a", "update"), ("d", "delete"), ("e", "insert")}
     assert sorted(tuple(r) for r in rows_of(found).collect()) == [("a", 2), ("a", 7), ("e", 3), ("e", 3)]
+
+
+def test_imported_rows_stay_where_they_were_read(spark, tmp_path):
+    (tmp_path / "run.csv").write_text(f"id,name\n{sid('a')},Ann\n")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        rows = collector_rows(spark, str(tmp_path / "run.csv"), "artist_rows")
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert [(r.seq, r.name) for r in rows.collect()] == [(1, "Ann")]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
