@@ -12,6 +12,7 @@ from cratedig.operators.dedupe import first_in_versions
 from cratedig.schemas import FEATURE_COLUMNS, SONG_COLUMNS, landing_ddl
 from cratedig.sources.imports import collector_rows
 from cratedig.sources.landing import typed_landing
+from cratedig.streaming.core import compact_log
 from tests.landing import LANDED, sid
 
 
@@ -71,3 +72,9 @@ def test_imported_rows_stay_where_they_were_read(spark, tmp_path):
         assert [(r.seq, r.name) for r in rows.collect()] == [(1, "Ann")]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_snapshots_are_stored_small(spark, tmp_path):
+    spark.range(9).write.parquet(f"{tmp_path}/epoch=0")
+    compact_log(spark, str(tmp_path), lambda log: log)
+    assert list(tmp_path.glob("snapshot=*/*.zstd.parquet"))
