@@ -7,6 +7,8 @@ the exact source id text.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,15 +92,21 @@ def merged_of(both: DataFrame) -> DataFrame:
     return both.where(F.col("seq").isNotNull() & F.col("feature_seq").isNotNull()).select(*SONG_COLUMNS, *FEATURE_COLUMNS)
 
 
-def with_later_rows(both: DataFrame, later: DataFrame) -> DataFrame:
-    """``songs_with_features`` of earlier and of later rows as one: each side keeps its row with the smaller seq."""
+def with_later_rows(both: DataFrame, *later: DataFrame) -> DataFrame:
+    """``songs_with_features`` after more rows have landed: each side keeps its row with the smallest position.
+
+    ``later`` are tables with the columns of both sides or of one of them; ids may repeat. All rows
+    meet in one step.
+    """
     sides = {"seq": [c for c in SONG_COLUMNS if c != "id"], "feature_seq": list(FEATURE_COLUMNS)}
-    new = later.select("id", *[F.col(c).alias(f"_{c}") for c in later.columns if c != "id"])
-    chosen = []
-    for seq, cells in sides.items():
-        newer = F.col(seq).isNull() | (F.col(f"_{seq}") < F.col(seq))
-        chosen += [F.when(newer, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in (seq, *cells)]
-    return both.join(new, "id", "full_outer").select("id", *chosen)
+
+    def packed(rows: DataFrame) -> DataFrame:
+        found = {seq: F.struct(seq, *cells) for seq, cells in sides.items() if seq in rows.columns}
+        return rows.select("id", *[F.when(F.col(seq).isNotNull(), row).alias(f"_{seq}") for seq, row in found.items()])
+
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(packed, (both, *later)))
+    first = rows.groupBy("id").agg(*[F.min(f"_{seq}").alias(f"_{seq}") for seq in sides])
+    return first.select("id", *[F.col(f"_{seq}.{c}").alias(c) for seq, cells in sides.items() for c in (seq, *cells)])
 
 
 def album_songs(songs_first: DataFrame) -> DataFrame:

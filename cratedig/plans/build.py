@@ -15,16 +15,16 @@ from datetime import UTC, datetime
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedig.operators import catalog as ops
 from cratedig.operators import tables as table_ops
-from cratedig.operators.dedupe import best_edition
+from cratedig.operators.dedupe import VALID, best_edition
 from cratedig.operators.landed import landing_rows, response_seq, unlanded
 from cratedig.operators.ranked import long_to_wide
 from cratedig.plans.catalog import filter_artists, merge_songs, raw_rejects, typed_rows
-from cratedig.schemas import LANDING_LAYOUTS
+from cratedig.schemas import FEATURE_COLUMNS, LANDING_LAYOUTS, SONG_COLUMNS
 from cratedig.session import scratch_path
 from cratedig.sources.files import export_csv, landing_cells, read_table, write_table
 from cratedig.sources.landing import load_rows, read_api_responses, read_landing, table_path
@@ -266,8 +266,10 @@ def upsert_songs(spark: SparkSession, root: str, work: str | None = None) -> Dat
     songs, features = typed_rows(spark, root, "song_rows"), typed_rows(spark, root, "feature_rows")
     early = F.coalesce(F.col("landed_at") < F.lit(UPSERT_CUTOFF).cast("timestamp"), F.lit(False))
 
-    def landed(when: Column) -> DataFrame:
-        return ops.songs_with_features(ops.filter_songs(songs.where(when)), ops.first_features(features.where(when)))
-
-    before = read_table(spark, write_table(landed(early), f"{work}/v1/songs"))
-    return ops.merged_of(read_table(spark, write_table(ops.with_later_rows(before, landed(~early)), f"{work}/v2/songs")))
+    first = ops.songs_with_features(ops.filter_songs(songs.where(early)), ops.first_features(features.where(early)))
+    before = read_table(spark, write_table(first, f"{work}/v1/songs"))
+    later = (
+        songs.where(~early & F.col(VALID)).select("seq", *SONG_COLUMNS),
+        features.where(~early & F.col(VALID)).select("id", F.col("seq").alias("feature_seq"), *FEATURE_COLUMNS),
+    )
+    return ops.merged_of(read_table(spark, write_table(ops.with_later_rows(before, *later), f"{work}/v2/songs")))

@@ -41,7 +41,9 @@ def test_songs_and_features_share_one_table(spark):
 def test_later_rows_join_what_waits_and_replace_larger_positions(spark):
     before = first_rows(spark, {"a": 5, "b": 2, "d": 1}, {"a": 3, "c": 4})
     later = first_rows(spark, {"a": 1, "c": 6}, {"a": 9, "b": 7})
-    merged = ops.merged_of(ops.with_later_rows(before, later)).collect()
+    after = ops.with_later_rows(spark.createDataFrame(before.collect(), before.schema), spark.createDataFrame(later.collect(), later.schema))
+    assert len(shuffles(after)) == 1
+    merged = ops.merged_of(after).collect()
     assert {(r.id, r.name, r.tempo) for r in merged} == {(sid("a"), "name 1", 3.0), (sid("b"), "name 2", 7.0), (sid("c"), "name 6", 4.0)}
 
 
