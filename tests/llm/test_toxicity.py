@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from cratedig.llm.toxicity import score_documents, without_toxic
+from cratedig.llm.toxicity import Network, score_documents, without_toxic
 from tests.llm.texts import documents, made_up_texts
 
 
@@ -30,3 +31,23 @@ def test_odd_rows(spark):
     assert score_documents(docs, labels.limit(0)).count() == docs.count()
     assert score_documents(docs.limit(0), labels).count() == 0
     assert without_toxic(docs, labels).columns == docs.columns
+
+
+def test_insults_of_a_rare_language_are_learned():
+    """Made-up documents of word numbers: one in twenty is in a second language with insults of its own."""
+    recalls = []
+    for seed in range(2):
+        draw = np.random.default_rng(seed)
+
+        def document(toxic: bool, rare: bool) -> np.ndarray:
+            words = draw.integers(1, 2000, 300) + 2000 * rare
+            if toxic:
+                words[draw.integers(0, 300, 3)] = 4001 + 10 * rare + draw.integers(0, 10, 3)
+            return np.stack([words, words], axis=1)
+
+        kinds = [(i % 8 == 0, i % 20 < 1 or i % 160 == 8) for i in range(2400)]
+        network = Network(np.arange(4020, dtype=np.uint64), seed)
+        network.fit([document(*k) for k in kinds], np.array([k[0] for k in kinds], np.float32))
+        logits = network.logits([document(i < 200, True)[:, 0] for i in range(400)])
+        recalls.append((logits[:200] > np.quantile(logits[200:], 0.98)).mean())
+    assert min(recalls) > 0.8, recalls
