@@ -45,3 +45,12 @@ def test_long_repeated_passages_are_compressed_whole():
     left, right, spans, symbols = token_store.compress(ids)
     assert (token_store.expand(left, right, symbols) == ids).all()
     assert len(symbols) == 100 and spans.max() == 300  # a symbol for the passage, and what is between
+
+
+def test_no_frequent_pair_is_left():
+    draw = np.random.default_rng(10)
+    ids = np.concatenate([np.arange(k, k + 6) if k % 3 else draw.integers(0, 90, 5) for k in draw.integers(0, 80, 9000)]).astype(np.uint32)
+    left, right, _, symbols = token_store.compress(ids)
+    assert (token_store.expand(left, right, symbols) == ids).all()
+    counts = np.unique(np.stack([symbols[:-1], symbols[1:]]), axis=1, return_counts=True)[1]
+    assert counts.max() < token_store.LEAST
