@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -52,3 +53,11 @@ def test_missing_ids_empty_table_and_cut_characters(spark, library):
     rows = spark.createDataFrame([(1, cut), (2, None)], "doc_id long, ids array<int>")
     texts = {r.doc_id: r.text for r in distinct_word_bpe.decode_documents(rows).collect()}
     assert texts == {1: library.decode(cut, skip_special_tokens=False), 2: ""}
+
+
+def test_common_words_take_little_room(spark):
+    """Made-up words, the rare ones first, so that the order of appearance gives common words high numbers."""
+    draw = np.random.default_rng(2)
+    text = " ".join(f"{chr(97 + k % 26)}{chr(97 + k // 26 % 26)}{chr(97 + k // 676)}" for k in [*range(17_000, 300, -1), *draw.zipf(1.3, 200_000) % 300])
+    row = distinct_word_bpe.numbered_words(documents(spark, [text]), distinct_word_bpe.tokenizer_file()).first()
+    assert len(row.numbers) < 0.9 * 216_700  # bytes, a number for each word
