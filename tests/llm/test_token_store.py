@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -54,3 +55,17 @@ def test_no_frequent_pair_is_left():
     assert (token_store.expand(left, right, symbols) == ids).all()
     counts = np.unique(np.stack([symbols[:-1], symbols[1:]]), axis=1, return_counts=True)[1]
     assert counts.max() < token_store.LEAST
+
+
+def test_a_repeated_symbol_is_expanded_once():
+    """Twenty levels of rules: working through all symbols at each level would take several times the room of the ids."""
+    base, depth = token_store.BASE, 20
+    left = np.array([5, *range(base, base + depth - 1)], np.int32)
+    right = np.arange(10, 10 + depth, dtype=np.int32)
+    symbols = np.full(20_000, base + depth - 1, np.int32)
+    tracemalloc.start()
+    ids = token_store.expand(left, right, symbols)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (ids.reshape(-1, depth + 1) == [5, *right]).all()
+    assert peak < ids.nbytes
