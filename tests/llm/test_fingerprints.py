@@ -8,7 +8,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from cratedig.llm.fingerprints import SLOTS, edited_likeness, fingerprints, grouped_likeness, near_groups
+from cratedig.llm.fingerprints import SLOTS, _dealt, _open_bands, edited_likeness, fingerprints, grouped_likeness, near_groups
 from tests.llm.texts import documents, made_up_texts
 
 
@@ -81,6 +81,20 @@ def test_groups_match_all_pairs(spark, crowd):
     assert [got[p.tobytes()] for p in prints] == expected and 20 < len(set(expected)) < len(prints)
 
 
+@pytest.mark.parametrize("others", [3, 50])
+def test_a_large_group_is_not_copied_for_each_block(spark, others):
+    """A band that a group of 600 fingerprints shares with some of other groups; each of these meets all the rest."""
+    rows = [(1, i, 0 if i < 600 else i, bytearray(b"-")) for i in range(600 + others)]
+    rows = _open_bands(spark.createDataFrame(rows, "key long, id long, root long, print binary"))
+    dealt, met = _dealt(rows, 20).collect(), {}
+    for r in dealt:
+        met.setdefault(r.key, set()).add(r.id)
+    assert max(map(len, met.values())) < 80
+    for i in range(600, 600 + others):
+        assert set().union(*(ids for ids in met.values() if i in ids)) == set(range(600 + others))
+    assert len(dealt) <= (600 + 30 * others if others <= 20 else 3 * 600 + 33 * others)
+
+
 def test_groups_of_documents(spark):
     draw = random.Random(4)
     text, other = ("".join(draw.choices("abcdefghij klmn", k=3000)) for _ in range(2))
