@@ -61,3 +61,16 @@ def test_common_words_take_little_room(spark):
     text = " ".join(f"{chr(97 + k % 26)}{chr(97 + k // 26 % 26)}{chr(97 + k // 676)}" for k in [*range(17_000, 300, -1), *draw.zipf(1.3, 200_000) % 300])
     row = distinct_word_bpe.numbered_words(documents(spark, [text]), distinct_word_bpe.tokenizer_file()).first()
     assert len(row.numbers) < 0.9 * 216_700  # bytes, a number for each word
+
+
+def test_numbers_of_words_stay_where_they_are(spark):
+    """Of the two sides that are joined by chunk, only the ids of distinct words are shuffled."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        encoded = distinct_word_bpe.encode_documents(documents(spark, ["one two", "two three"]))
+        plan = encoded._jdf.queryExecution().executedPlan().toString()
+        assert encoded.count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning(chunk#") == 1, plan
